@@ -79,10 +79,19 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
+def _plain(v):
+    """Nested structs as tuples: Spark gives Rows, DuckDB gives dicts."""
+    if isinstance(v, dict):
+        return tuple(_plain(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    return v
+
+
 def assert_rows_equal(actual, expected, ordered: bool = False, rel: float = 1e-9):
     """Compare Spark rows and oracle rows; floats within a relative tolerance."""
-    a = [tuple(r) for r in actual]
-    e = [tuple(r) for r in expected]
+    a = [tuple(_plain(x) for x in r) for r in actual]
+    e = [tuple(_plain(x) for x in r) for r in expected]
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
     if not ordered:
         a = sorted(a, key=lambda r: _key(tuple(_norm(x) for x in r)))
