@@ -23,11 +23,12 @@ PAPER_KINDS = ("article", "inproceedings")
 RECORD_COLUMNS = ["rec_pos", "rec_key", "kind", "author", "title", "journal", "booktitle", "year"]
 
 
-def _papers(records: DataFrame, kind: str, venue: str) -> DataFrame:
+def _papers(records: DataFrame, kind: str, venue: str, keep_position: bool = False) -> DataFrame:
     """First record per key of one kind, with decoded last title, venue and year.
 
     Only the last element of each list travels through the shuffle, and only
-    the winning record of each key is decoded.
+    the winning record of each key is decoded. ``keep_position`` keeps the
+    winner's ``rec_pos``, for merging with records that arrive later.
     """
     raw = (records.where(F.col("kind") == kind)
            .select(F.col("rec_key").alias("pubkey"), "rec_pos",
@@ -36,21 +37,21 @@ def _papers(records: DataFrame, kind: str, venue: str) -> DataFrame:
                    last_element(F.col("year")).alias("year")))
     first = first_per_key(raw, ["pubkey"], "rec_pos")
     return first.select(
-        "pubkey",
+        "pubkey", *(["rec_pos"] if keep_position else []),
         clean_xml_text(F.col("title")).alias("title"),
         clean_xml_text(F.col(venue)).alias(venue),
         whole_number(clean_xml_text(F.col("year"))).alias("year"),
     )
 
 
-def shred_articles(records: DataFrame) -> DataFrame:
+def shred_articles(records: DataFrame, keep_position: bool = False) -> DataFrame:
     """article(pubkey, title, journal, year): the first record of each article key."""
-    return _papers(records, "article", "journal")
+    return _papers(records, "article", "journal", keep_position)
 
 
-def shred_inproceedings(records: DataFrame) -> DataFrame:
+def shred_inproceedings(records: DataFrame, keep_position: bool = False) -> DataFrame:
     """inproceedings(pubkey, title, booktitle, year): the first record of each key."""
-    return _papers(records, "inproceedings", "booktitle")
+    return _papers(records, "inproceedings", "booktitle", keep_position)
 
 
 def shred_authorship(records: DataFrame) -> DataFrame:
