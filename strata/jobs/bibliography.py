@@ -25,12 +25,20 @@ class Tables(NamedTuple):
     authorship: DataFrame
 
 
-def bibliography_tables(spark: SparkSession, data_dir: str, tagged: bool = True) -> Tables:
+def bibliography_tables(spark: SparkSession, data_dir: str, tagged: bool = True,
+                        slim: bool = False) -> Tables:
+    """The three tables shredded from pub_records; conference papers area-tagged.
+
+    ``slim`` keeps only keys, venues and years of papers (no titles), for
+    questions that never read titles.
+    """
     records = read_table(spark, data_dir, "pub_records")
-    inproc = shred_inproceedings(records)
+    art_fields = ["year"] if slim else None
+    inp_fields = ["booktitle", "year"] if slim else None
+    inproc = shred_inproceedings(records, fields=inp_fields)
     if tagged:
         inproc = B.tag_areas(inproc)
-    return Tables(shred_articles(records), inproc, shred_authorship(records))
+    return Tables(shred_articles(records, fields=art_fields), inproc, shred_authorship(records))
 
 
 def load_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,85 +73,85 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def authors_in_n_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = bibliography_tables(spark, data_dir)
+    t = bibliography_tables(spark, data_dir, slim=True)
     return B.authors_in_n_areas(t.inproceedings, t.authorship)
 
 
 def journal_leaning_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.journal_leaning_authors(*bibliography_tables(spark, data_dir, tagged=False))
+    return B.journal_leaning_authors(*bibliography_tables(spark, data_dir, tagged=False, slim=True))
 
 
 def top_area_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.top_area_authors(*bibliography_tables(spark, data_dir))
+    return B.top_area_authors(*bibliography_tables(spark, data_dir, slim=True))
 
 
 def papers_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = bibliography_tables(spark, data_dir, tagged=False)
+    t = bibliography_tables(spark, data_dir, tagged=False, slim=True)
     return B.papers_per_decade(t.article, t.inproceedings)
 
 
 def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.coauthor_pairs(*bibliography_tables(spark, data_dir, tagged=False))
+    return B.coauthor_pairs(*bibliography_tables(spark, data_dir, tagged=False, slim=True))
 
 
 def area_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.area_collaborations(*bibliography_tables(spark, data_dir))
+    return B.area_collaborations(*bibliography_tables(spark, data_dir, slim=True))
 
 
 def author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.author_profile(*bibliography_tables(spark, data_dir))
+    return B.author_profile(*bibliography_tables(spark, data_dir, slim=True))
 
 
 def approx_coauthor_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.approx_coauthor_pair_count(*bibliography_tables(spark, data_dir, tagged=False))
+    return B.approx_coauthor_pair_count(*bibliography_tables(spark, data_dir, tagged=False, slim=True))
 
 
 def approx_authors_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = bibliography_tables(spark, data_dir)
+    t = bibliography_tables(spark, data_dir, slim=True)
     return B.approx_authors_per_area(t.inproceedings, t.authorship)
 
 
 def avg_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.avg_collaborators(*bibliography_tables(spark, data_dir))
+    return B.avg_collaborators(*bibliography_tables(spark, data_dir, slim=True))
 
 
 def avg_collaborators_career(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.avg_collaborators_career(*bibliography_tables(spark, data_dir))
+    return B.avg_collaborators_career(*bibliography_tables(spark, data_dir, slim=True))
 
 
 def avg_collaborators_paper_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.avg_collaborators_paper_weighted(*bibliography_tables(spark, data_dir))
+    return B.avg_collaborators_paper_weighted(*bibliography_tables(spark, data_dir, slim=True))
 
 
 def avg_collaborators_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.avg_collaborators_with_unknown(*bibliography_tables(spark, data_dir))
+    return B.avg_collaborators_with_unknown(*bibliography_tables(spark, data_dir, slim=True))
 
 
 def authors_per_paper(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = bibliography_tables(spark, data_dir)
+    t = bibliography_tables(spark, data_dir, slim=True)
     return B.authors_per_paper(t.inproceedings, t.authorship)
 
 
 def authors_per_paper_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = bibliography_tables(spark, data_dir)
+    t = bibliography_tables(spark, data_dir, slim=True)
     return B.authors_per_paper_smoothed(t.inproceedings, t.authorship)
 
 
 def team_size_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = bibliography_tables(spark, data_dir)
+    t = bibliography_tables(spark, data_dir, slim=True)
     return B.team_size_trend(t.inproceedings, t.authorship, since=1950)
 
 
 def team_size_trend_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = bibliography_tables(spark, data_dir)
+    t = bibliography_tables(spark, data_dir, slim=True)
     return B.team_size_trend(t.inproceedings, t.authorship, since=None)
 
 
 def papers_per_author_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = bibliography_tables(spark, data_dir)
+    t = bibliography_tables(spark, data_dir, slim=True)
     return B.papers_per_author_trend(t.inproceedings, t.authorship)
 
 
 def overall_team_size_slope(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = bibliography_tables(spark, data_dir)
+    t = bibliography_tables(spark, data_dir, slim=True)
     return B.overall_team_size_slope(t.inproceedings, t.authorship)

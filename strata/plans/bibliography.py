@@ -95,10 +95,14 @@ def partner_counts(article: DataFrame, inproceedings: DataFrame, authorship: Dat
     """partners(au1, decade): distinct co-authors of an author within a decade.
 
     Pairs are reduced to one count per author and decade before any later
-    join, instead of joining pairs first and counting after.
+    join, instead of joining pairs first and counting after. A grouped
+    ``count_distinct`` dedups the pairs inside the one shuffle by author and
+    decade, rather than shuffling every pair once to dedup and again to count.
     """
-    return (coauthor_pairs(article, inproceedings, authorship, since)
-            .groupBy("decade", "au1").agg(F.count(F.lit(1)).alias("partners")))
+    dated = _dated_papers(article, inproceedings, since)
+    authors = authorship.join(dated, "pubkey")
+    return (_pair_rows(authors, ["pubkey", "decade"])
+            .groupBy("decade", "au1").agg(F.count_distinct("au2").alias("partners")))
 
 
 def career_coauthors(article: DataFrame, inproceedings: DataFrame,
@@ -106,9 +110,8 @@ def career_coauthors(article: DataFrame, inproceedings: DataFrame,
     """(author, coauthors): distinct other authors over all papers, any year."""
     keys = _papers(article, inproceedings).select("pubkey").distinct()
     authors = authorship.join(keys, "pubkey", "left_semi")
-    return (_pair_rows(authors, ["pubkey"]).select("au1", "au2").distinct()
-            .groupBy("au1").agg(F.count(F.lit(1)).alias("coauthors"))
-            .withColumnRenamed("au1", "author"))
+    return (_pair_rows(authors, ["pubkey"])
+            .groupBy(F.col("au1").alias("author")).agg(F.count_distinct("au2").alias("coauthors")))
 
 
 # ---------------------------------------------------------------- counts

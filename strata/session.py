@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "strata", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Return a session with adaptive execution on.
 
     On a cluster, leave ``master`` and ``shuffle_partitions`` unset and let
@@ -31,6 +32,8 @@ def build_session(app_name: str = "strata", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 

@@ -11,6 +11,8 @@ records were split or in which order tasks read them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,35 +25,38 @@ PAPER_KINDS = ("article", "inproceedings")
 RECORD_COLUMNS = ["rec_pos", "rec_key", "kind", "author", "title", "journal", "booktitle", "year"]
 
 
-def _papers(records: DataFrame, kind: str, venue: str, keep_position: bool = False) -> DataFrame:
+def _papers(records: DataFrame, kind: str, venue: str, keep_position: bool = False,
+            fields: Sequence[str] | None = None) -> DataFrame:
     """First record per key of one kind, with decoded last title, venue and year.
 
-    Only the last element of each list travels through the shuffle, and only
-    the winning record of each key is decoded. ``keep_position`` keeps the
-    winner's ``rec_pos``, for merging with records that arrive later.
+    Only the last element of each wanted list travels through the shuffle,
+    and only the winning record of each key is decoded. ``fields`` limits
+    the output to some of title, venue and year (a question that needs only
+    years then never shuffles titles). ``keep_position`` keeps the winner's
+    ``rec_pos``, for merging with records that arrive later.
     """
+    fields = list(fields) if fields is not None else ["title", venue, "year"]
     raw = (records.where(F.col("kind") == kind)
            .select(F.col("rec_key").alias("pubkey"), "rec_pos",
-                   last_element(F.col("title")).alias("title"),
-                   last_element(F.col(venue)).alias(venue),
-                   last_element(F.col("year")).alias("year")))
+                   *[last_element(F.col(f)).alias(f) for f in fields]))
     first = first_per_key(raw, ["pubkey"], "rec_pos")
-    return first.select(
-        "pubkey", *(["rec_pos"] if keep_position else []),
-        clean_xml_text(F.col("title")).alias("title"),
-        clean_xml_text(F.col(venue)).alias(venue),
-        whole_number(clean_xml_text(F.col("year"))).alias("year"),
-    )
+    cleaned = {f: clean_xml_text(F.col(f)).alias(f) for f in fields}
+    if "year" in cleaned:
+        cleaned["year"] = whole_number(clean_xml_text(F.col("year"))).alias("year")
+    return first.select("pubkey", *(["rec_pos"] if keep_position else []),
+                        *[cleaned[f] for f in fields])
 
 
-def shred_articles(records: DataFrame, keep_position: bool = False) -> DataFrame:
+def shred_articles(records: DataFrame, keep_position: bool = False,
+                   fields: Sequence[str] | None = None) -> DataFrame:
     """article(pubkey, title, journal, year): the first record of each article key."""
-    return _papers(records, "article", "journal", keep_position)
+    return _papers(records, "article", "journal", keep_position, fields)
 
 
-def shred_inproceedings(records: DataFrame, keep_position: bool = False) -> DataFrame:
+def shred_inproceedings(records: DataFrame, keep_position: bool = False,
+                        fields: Sequence[str] | None = None) -> DataFrame:
     """inproceedings(pubkey, title, booktitle, year): the first record of each key."""
-    return _papers(records, "inproceedings", "booktitle", keep_position)
+    return _papers(records, "inproceedings", "booktitle", keep_position, fields)
 
 
 def shred_authorship(records: DataFrame) -> DataFrame:
