@@ -28,3 +28,8 @@ def append_dump_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     load_bibliography(spark, read_table(spark, data_dir, "pub_records"), tables_dir)
     batch = dump.parse_dump_records(read_table(spark, data_dir, "dump_lines"))
     return append_batch(spark, tables_dir, batch)
+
+
+def dump_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the raw dump that cannot be parsed, and text outside any record."""
+    return dump.dump_problems(read_table(spark, data_dir, "dump_lines"))

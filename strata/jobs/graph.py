@@ -79,3 +79,8 @@ def pagerank_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered = stored.orderBy(F.col("rank").desc(), F.col("id").asc())
     write_tuple_lines(ordered, f"{out_dir}/top_pages.txt", ["id", "title", "rank"])
     return ordered
+
+
+def rejected_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacency lines that give no edges because they do not parse, with the reason."""
+    return rejected_lines(read_table(spark, data_dir, "link_lines"))

@@ -16,3 +16,8 @@ def bibliography_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
     path = f"{new_run_dir(spark, 'record-quarantine')}/defective_records"
     write_table(record_defects(records), path)
     return quality_report(spark.read.parquet(path))
+
+
+def defective_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with at least one defect, with the list of its defects."""
+    return record_defects(read_table(spark, data_dir, "pub_records"))
