@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.lineage import reliable_checkpoint
 from strata.plans.append import append_batch
 from strata.plans.load import load_bibliography
 from strata.session import new_run_dir
@@ -13,10 +14,17 @@ from strata.sources.tables import read_table
 
 
 def parse_dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles and papers recovered from the raw lines; unparsable records go to quarantine."""
+    """Articles and papers recovered from the raw lines; unparsable records go to quarantine.
+
+    The lines are cut and assigned to records once; the checkpointed records
+    feed both the quarantine table and the parsed papers.
+    """
     lines = read_table(spark, data_dir, "dump_lines")
-    write_table(dump.dump_problems(lines), f"{new_run_dir(spark, 'dump-quarantine')}/problems")
-    return dump.parse_dump_records(lines)
+    segments = reliable_checkpoint(dump.dump_segments(lines))
+    records = reliable_checkpoint(dump.records_from_segments(segments))
+    write_table(dump.problems_from(records, segments),
+                f"{new_run_dir(spark, 'dump-quarantine')}/problems")
+    return dump.papers_from_records(records)
 
 
 def append_dump_batch(spark: SparkSession, data_dir: str) -> DataFrame:

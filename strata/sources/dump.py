@@ -36,7 +36,7 @@ def _element_texts(body: Column, element: str) -> Column:
         body, F.lit(rf"(?s)<{element}(?:\s[^<>]*)?>(.*?)</{element}>"), 1)
 
 
-def _segments(lines: DataFrame, width: int | None) -> DataFrame:
+def dump_segments(lines: DataFrame, width: int | None = None) -> DataFrame:
     """(line_no, pos, record, text): pieces of each line with the record they belong to.
 
     ``record`` is a struct (start_line, idx); it is NULL for text that comes
@@ -60,14 +60,14 @@ def _segments(lines: DataFrame, width: int | None) -> DataFrame:
                     F.col("seg.text").alias("text")))
 
 
-def dump_records(lines: DataFrame, width: int | None = None) -> DataFrame:
+def records_from_segments(segments: DataFrame) -> DataFrame:
     """Every record of any kind: (start_line, idx, kind, rec_key, closed, body).
 
     ``idx`` numbers the records opened on the same line; ``closed`` tells
     whether the record's closing tag was found; ``body`` is the text between
     the opening tag and the closing tag.
     """
-    segments = _segments(lines, width).where(F.col("record").isNotNull())
+    segments = segments.where(F.col("record").isNotNull())
     grouped = (segments.groupBy("record")
                .agg(F.array_sort(F.collect_list(F.struct("line_no", "pos", "text"))).alias("segs")))
     rec = grouped.select(F.col("record.start_line").alias("start_line"),
@@ -87,17 +87,14 @@ def dump_records(lines: DataFrame, width: int | None = None) -> DataFrame:
             .select("start_line", "idx", "kind", "rec_key", "closed", "body"))
 
 
-def parse_dump_records(lines: DataFrame, width: int | None = None) -> DataFrame:
-    """(rec_key, kind, start_line, authors, title, venue, year) of each article and paper.
+def dump_records(lines: DataFrame, width: int | None = None) -> DataFrame:
+    """Every record of any kind in the raw lines (see :func:`records_from_segments`)."""
+    return records_from_segments(dump_segments(lines, width))
 
-    One row per record, repeats of a key included. Authors keep document
-    order; title, venue (journal or booktitle) and year take the last such
-    element. Texts are decoded and trimmed; a year that is not a whole number
-    is NULL. Records of other kinds are skipped, and their authors never
-    attach to other records. Records without a closing tag are left out and
-    reported by :func:`dump_problems`.
-    """
-    rec = dump_records(lines, width).where(F.col("kind").isin(*PAPER_KINDS) & F.col("closed"))
+
+def papers_from_records(records: DataFrame) -> DataFrame:
+    """Articles and conference papers with decoded fields, from :func:`dump_records` rows."""
+    rec = records.where(F.col("kind").isin(*PAPER_KINDS) & F.col("closed"))
     body = F.col("body")
     venue = F.when(F.col("kind") == "article", F.try_element_at(_element_texts(body, "journal"), F.lit(-1))) \
         .otherwise(F.try_element_at(_element_texts(body, "booktitle"), F.lit(-1)))
@@ -110,20 +107,37 @@ def parse_dump_records(lines: DataFrame, width: int | None = None) -> DataFrame:
         .alias("year"))
 
 
-def dump_problems(lines: DataFrame, width: int | None = None) -> DataFrame:
-    """(start_line, kind, rec_key, problem) for records that cannot be parsed.
+def parse_dump_records(lines: DataFrame, width: int | None = None) -> DataFrame:
+    """(rec_key, kind, start_line, authors, title, venue, year) of each article and paper.
 
-    Problems: a record whose closing tag is missing, a record without a key,
-    and non-blank text before the first record of the dump.
+    One row per record, repeats of a key included. Authors keep document
+    order; title, venue (journal or booktitle) and year take the last such
+    element. Texts are decoded and trimmed; a year that is not a whole number
+    is NULL. Records of other kinds are skipped, and their authors never
+    attach to other records. Records without a closing tag are left out and
+    reported by :func:`dump_problems`.
     """
-    rec = dump_records(lines, width)
-    bad = rec.select(
+    return papers_from_records(dump_records(lines, width))
+
+
+def problems_from(records: DataFrame, segments: DataFrame) -> DataFrame:
+    """(start_line, kind, rec_key, problem) from parsed records and their segments."""
+    bad = records.select(
         "start_line", "kind", "rec_key",
         F.when(~F.col("closed"), F.lit("no closing tag"))
         .when(F.col("rec_key") == "", F.lit("no key")).alias("problem"))
-    orphans = (_segments(lines, width)
-               .where(F.col("record").isNull() & (F.trim("text") != ""))
+    orphans = (segments.where(F.col("record").isNull() & (F.trim("text") != ""))
                .select(F.col("line_no").alias("start_line"), F.lit(None).cast("string").alias("kind"),
                        F.lit(None).cast("string").alias("rec_key"),
                        F.lit("text before the first record").alias("problem")))
     return bad.where(F.col("problem").isNotNull()).unionByName(orphans)
+
+
+def dump_problems(lines: DataFrame, width: int | None = None) -> DataFrame:
+    """(start_line, kind, rec_key, problem) for records that cannot be parsed.
+
+    Problems: a record whose closing tag is missing, a record without a key,
+    and non-blank text before the first record of the dump.
+    """
+    segments = dump_segments(lines, width)
+    return problems_from(records_from_segments(segments), segments)
