@@ -16,10 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import decade
+from strata.operators import cooccurrence
 from strata.operators.regression import least_squares_slope
 
 UNKNOWN = "UNKNOWN"
 
+# Papers with more authors than this are never expanded into author pairs
+# when only partner counts are needed.
+PAIR_THRESHOLD = 200
+
 # Research area of each conference venue (exact, case-sensitive venue names).
 DEFAULT_AREAS: dict[str, str] = {
     "SIGMOD Conference": "Database", "VLDB": "Database", "ICDE": "Database",
@@ -91,27 +96,25 @@ def _conference_cells(inproceedings: DataFrame, since: int | None, known_only: b
 
 
 def partner_counts(article: DataFrame, inproceedings: DataFrame, authorship: DataFrame,
-                   since: int | None = 1950) -> DataFrame:
+                   since: int | None = 1950, threshold: int = PAIR_THRESHOLD) -> DataFrame:
     """partners(au1, decade): distinct co-authors of an author within a decade.
 
-    Pairs are reduced to one count per author and decade before any later
-    join, instead of joining pairs first and counting after. A grouped
-    ``count_distinct`` dedups the pairs inside the one shuffle by author and
-    decade, rather than shuffling every pair once to dedup and again to count.
+    Counted exactly without listing the pairs of papers with more than
+    ``threshold`` authors (see :mod:`strata.operators.cooccurrence`), and
+    reduced to one row per author and decade before any later join.
     """
     dated = _dated_papers(article, inproceedings, since)
-    authors = authorship.join(dated, "pubkey")
-    return (_pair_rows(authors, ["pubkey", "decade"])
-            .groupBy("decade", "au1").agg(F.count_distinct("au2").alias("partners")))
+    members = authorship.join(dated, "pubkey")
+    return (cooccurrence.partner_counts(members, ["decade"], "pubkey", "author", threshold)
+            .withColumnRenamed("author", "au1"))
 
 
-def career_coauthors(article: DataFrame, inproceedings: DataFrame,
-                     authorship: DataFrame) -> DataFrame:
+def career_coauthors(article: DataFrame, inproceedings: DataFrame, authorship: DataFrame,
+                     threshold: int = PAIR_THRESHOLD) -> DataFrame:
     """(author, coauthors): distinct other authors over all papers, any year."""
     keys = _papers(article, inproceedings).select("pubkey").distinct()
-    authors = authorship.join(keys, "pubkey", "left_semi")
-    return (_pair_rows(authors, ["pubkey"])
-            .groupBy(F.col("au1").alias("author")).agg(F.count_distinct("au2").alias("coauthors")))
+    members = authorship.join(keys, "pubkey", "left_semi")
+    return cooccurrence.partner_counts(members, [], "pubkey", "author", threshold, name="coauthors")
 
 
 # ---------------------------------------------------------------- counts
