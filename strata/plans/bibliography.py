@@ -240,19 +240,17 @@ def author_profile(article: DataFrame, inproceedings: DataFrame,
 
 def approx_coauthor_pair_count(article: DataFrame, inproceedings: DataFrame,
                                authorship: DataFrame, since: int | None = 1950,
-                               rsd: float = 0.01) -> DataFrame:
-    """(decade, est_pairs): HyperLogLog estimate of distinct co-author pairs per decade.
+                               threshold: int = PAIR_THRESHOLD) -> DataFrame:
+    """(decade, est_pairs): number of distinct ordered co-author pairs per decade.
 
-    Pairs stream from the self-join straight into per-task sketches; only
-    the sketches are shuffled, never the pairs. ``rsd`` is the relative
-    standard deviation of the sketch.
+    Each ordered pair (au1, au2) of a decade is one partner of au1, so the
+    count is the sum of the partner counts, which are exact and never list
+    the pairs of large papers. The estimate therefore has no error, and no
+    step materialises the pairs of a large paper.
     """
-    dated = _dated_papers(article, inproceedings, since)
-    authors = authorship.join(dated, "pubkey")
-    pairs = _pair_rows(authors, ["pubkey", "decade"])
-    return (pairs.groupBy("decade")
-            .agg(F.approx_count_distinct(F.struct("au1", "au2"), rsd).cast("double")
-                 .alias("est_pairs")))
+    partners = partner_counts(article, inproceedings, authorship, since, threshold)
+    return (partners.groupBy("decade")
+            .agg(F.sum("partners").cast("double").alias("est_pairs")))
 
 
 def approx_authors_per_area(inproceedings: DataFrame, authorship: DataFrame,

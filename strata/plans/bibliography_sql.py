@@ -220,3 +220,8 @@ TEAM_SIZE_TREND_ALL_YEARS_SQL = _slope(_cells("AND t.area <> 'UNKNOWN'", 0))
 PAPERS_PER_AUTHOR_TREND_SQL = _slope(_cells("AND t.area <> 'UNKNOWN'", 0, inverted=True))
 
 OVERALL_TEAM_SIZE_SLOPE_SQL = _slope(_cells(_KNOWN_SINCE_1950, 0), by="")
+
+# The pair count per decade, stated exactly (the job computes it exactly too).
+APPROX_COAUTHOR_PAIR_COUNT_SQL = TABLES_CTE + """
+SELECT CAST(decade AS INTEGER) AS decade, CAST(count(*) AS DOUBLE) AS est_pairs
+FROM pairs GROUP BY decade"""

@@ -20,6 +20,7 @@ CASES = {
     "top_area_authors": (J.top_area_authors, Q.TOP_AREA_AUTHORS_SQL),
     "papers_per_decade": (J.papers_per_decade, Q.PAPERS_PER_DECADE_SQL),
     "coauthor_pairs": (J.coauthor_pairs, Q.COAUTHOR_PAIRS_SQL),
+    "approx_coauthor_pair_count": (J.approx_coauthor_pair_count, Q.APPROX_COAUTHOR_PAIR_COUNT_SQL),
     "area_collaborations": (J.area_collaborations, Q.AREA_COLLABORATIONS_SQL),
     "author_profile": (J.author_profile, Q.AUTHOR_PROFILE_SQL),
     "avg_collaborators": (J.avg_collaborators, Q.AVG_COLLABORATORS_SQL),
