@@ -11,9 +11,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame over the cluster when its scan gives too few tasks.
+
+    A table stored as one file with one row group is read by one task, and
+    so is all the per-row work (decoding, exploding, filtering) before the
+    first shuffle. Such a scan is redistributed round-robin to the
+    session's default parallelism. A large table already reads in many
+    splits and is left as it is, so this costs nothing at scale. Filters and
+    column pruning still reach the scan below the redistribution.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its explicit schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread(df) if spread_small else df
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
