@@ -10,13 +10,19 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.plans import bibliography as B
 from strata.plans.load import load_bibliography as _load
 from strata.session import new_run_dir
 from strata.sinks.tables import write_table
-from strata.sources.bibliography import shred_articles, shred_authorship, shred_inproceedings
-from strata.sources.tables import read_table
+from strata.sources.bibliography import (
+    PAPER_KINDS,
+    shred_articles,
+    shred_authorship,
+    shred_inproceedings,
+)
+from strata.sources.tables import read_table, spread
 
 
 class Tables(NamedTuple):
@@ -32,7 +38,13 @@ def bibliography_tables(spark: SparkSession, data_dir: str, tagged: bool = True,
     ``slim`` keeps only keys, venues and years of papers (no titles), for
     questions that never read titles.
     """
-    records = read_table(spark, data_dir, "pub_records")
+    # Project the columns every shredder needs once, then spread: the three
+    # tables then share one redistributed copy of the paper records.
+    needed = ["rec_pos", "rec_key", "kind", "author", "year", "booktitle"]
+    if not slim:
+        needed += ["title", "journal"]
+    records = spread(read_table(spark, data_dir, "pub_records", spread_small=False)
+                     .select(*needed).where(F.col("kind").isin(*PAPER_KINDS)))
     art_fields = ["year"] if slim else None
     inp_fields = ["booktitle", "year"] if slim else None
     inproc = shred_inproceedings(records, fields=inp_fields)
