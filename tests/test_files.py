@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 
 from strata.sources.catalog import shred_catalog
+from strata.sources.documents import read_documents
+from strata.sources.tables import read_table
 from strata.sources.textfile import numbered_lines
+from tests.conftest import assert_rows_equal
 
 
 def test_line_numbers_hold_across_many_splits(spark, scratch):
@@ -61,3 +64,11 @@ def test_catalogue_shares_one_id_counter(spark, scratch):
     assert authors == [(2, "Ada", "One"), (5, "Cy", "Three")]
     comments = sorted(tuple(r) for r in cat.comments.collect())
     assert comments == [(1, 2, "Less good."), (1, 4, "Good.")]
+
+
+def test_documents_round_trip_through_json(spark, sf0001, scratch):
+    docs = read_table(spark, sf0001, "rating_docs")
+    docs.write.json(f"{scratch}/docs")
+    back = read_documents(spark, f"{scratch}/docs")
+    assert back.columns == docs.columns
+    assert_rows_equal(back.collect(), docs.collect())
