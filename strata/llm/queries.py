@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, language, line_rules, packed_ids, quality, simhash
+from strata.llm import (bpe, language, line_rules, lm_scoring, mixing, packed_ids, posting_lists, quality,
+                        simhash, warc)
 from strata.session import new_run_dir
 from strata.sources.tables import table_path
 
@@ -81,3 +82,39 @@ def line_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("doc_id", *[f"rules.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "removed_words",
         "kept")])
+
+
+def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read(spark, data_dir, "embeddings")
+    index = posting_lists.build_index(vectors)
+    return posting_lists.search(spark, index, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC files and describe each page from the files."""
+    path = f"{new_run_dir(spark, 'page-archive')}/warc"
+    warc.write_pages(read(spark, data_dir, "pages"), path)
+    return warc.page_report(warc.read_records(spark, path, {
+        "size": F.octet_length, "digest": lambda payload: F.sha2(payload, 256)}))
+
+
+def target_likeness(spark: SparkSession, data_dir: str, max_target: int = 20_000) -> DataFrame:
+    """Loss difference of every document between good labelled documents and the whole corpus.
+
+    The target set holds at most ``max_target`` documents labelled as good and
+    not toxic, chosen by a hash of their ids.
+    """
+    docs = read(spark, data_dir, "documents")
+    good = (read(spark, data_dir, "labels").where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL")
+            .select(F.col("doc_id").alias("good_id")).distinct().orderBy(F.xxhash64("good_id"), "good_id")
+            .limit(max_target))
+    marked = docs.join(F.broadcast(good), docs["doc_id"] == good["good_id"], "left")
+    models = lm_scoring.train_models(marked, F.col("good_id").isNotNull())
+    return docs.select("doc_id", lm_scoring.loss_difference(docs, models).alias("x")).select("doc_id", "x.*")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance to be drawn into the mix, and whether it was."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    return mixing.mix_documents(docs).drop("text")
