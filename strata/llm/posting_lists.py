@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from strata.session import new_run_dir
 
-POSTINGS = "list int, block int, home boolean, vec_id bigint, vector array<float>"
+POSTINGS = "list int, home boolean, vec_id bigint, vector array<float>"
+QUERIES = "list int, block int, tile int, query_id bigint, floor double, query array<float>"
+FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 def usable(vector: Column) -> Column:
@@ -110,11 +112,18 @@ def balanced_centroids(sample: np.ndarray, lists: int, rounds: int = 12, seed: i
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """Where the blocks of the lists are stored, the graph that leads to them, and the lists' own members."""
+    """Where the postings are stored, the graph that leads to the lists, and the sample it was fitted to.
+
+    ``sample_lists`` has the nearest list of each sample vector.
+    ``homes`` and ``sizes`` count, for each list, the vectors that have no
+    closer list, and all its postings.
+    """
     path: str
     graph: CentroidGraph
-    members: np.ndarray
-    dimension: int
+    sample: np.ndarray
+    sample_lists: np.ndarray
+    homes: np.ndarray
+    sizes: np.ndarray
 
 
 def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
@@ -128,9 +137,7 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embed
     Centroids come from at most ``sample_size`` vectors, chosen by a hash of
     their ids. A vector is copied to further lists whose centroids are within
     ``boundary`` times its smallest distance, unless a centroid chosen before is
-    closer to them than the vector is; up to ``copies`` lists. Lists are stored in
-    blocks of about ``list_size`` vectors, so a crowded one is read in parallel.
-    All vectors need the same number of components as most of the sample; others
+    closer to them than the vector is; up to ``copies`` lists. All vectors need the same number of components as most of the sample; others
     take no part.
     """
     spark = vectors.sparkSession
@@ -145,16 +152,14 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embed
     rows = rows.where(F.size("vector") == dimension)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     count, longest = rows.agg(F.count("*"), F.max(square)).first()
-    points = _level(np.stack([v for v in found if len(v) == dimension]), longest)
+    kept = np.stack([v for v in found if len(v) == dimension])
+    points = _level(kept, longest)
     lists = int(np.clip(count // list_size, 1, max(1, len(points) // 20)))
     graph = CentroidGraph.build(balanced_centroids(points, lists))
-    nearest = graph.search(points, 1)[0][:, 0]
-    expected = np.bincount(nearest, minlength=lists) * (2.0 * count / len(points))
-    blocks = np.maximum(np.ceil(expected / list_size), 1).astype(int)
-    shared = spark.sparkContext.broadcast((graph, blocks))  # bounded by sample_size
+    shared = spark.sparkContext.broadcast(graph)  # bounded by sample_size
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, parts = shared.value
+        own = shared.value
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -173,18 +178,15 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embed
             row, to = (np.concatenate(c) for c in zip(*chosen))
             ids = batch.column(0).to_numpy()[row]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(to, pa.int32()), pa.array(ids % parts[to], pa.int32()),
-                 pa.array(np.arange(len(row)) < len(raw)), pa.array(ids), batch.column(1).take(pa.array(row))],
-                names=["list", "block", "home", "vec_id", "vector"])
+                [pa.array(to, pa.int32()), pa.array(np.arange(len(row)) < len(raw)), pa.array(ids),
+                 batch.column(1).take(pa.array(row))], names=["list", "home", "vec_id", "vector"])
 
-    path = f"{new_run_dir(spark, 'posting-lists')}/blocks"
-    (rows.mapInArrow(assign, POSTINGS).groupBy("list", "block")
-     .agg(F.collect_list(F.struct("vec_id", "vector")).alias("members"), F.count_if("home").alias("home"))
-     .write.parquet(path))
-    members = np.zeros(lists, int)
-    for r in spark.read.parquet(path).groupBy("list").agg(F.sum("home").alias("n")).collect():
-        members[r["list"]] = r.n
-    return PostingIndex(path, graph, members, dimension)
+    path = f"{new_run_dir(spark, 'posting-lists')}/postings"
+    rows.mapInArrow(assign, POSTINGS).write.parquet(path)
+    homes, sizes = np.zeros(lists, int), np.zeros(lists, int)
+    for r in spark.read.parquet(path).groupBy("list").agg(F.count_if("home"), F.count("*")).collect():
+        homes[r[0]], sizes[r[0]] = r[1], r[2]
+    return PostingIndex(path, graph, kept, graph.search(points, 2 * copies)[0][:, 0], homes, sizes)
 
 
 def _level(points: np.ndarray, longest: float) -> np.ndarray:
@@ -193,84 +195,118 @@ def _level(points: np.ndarray, longest: float) -> np.ndarray:
     return np.concatenate([points, rest[:, None]], axis=1).astype("<f4")
 
 
+def choose_lists(index: PostingIndex, queries: np.ndarray, k: int, ratio: float,
+                 width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query's position and a list that it reads."""
+    points = np.concatenate([queries, np.zeros((len(queries), 1))], axis=1).astype("<f4")
+    order, gaps = index.graph.search(points, width)
+    before = np.cumsum(index.homes[order], axis=1) - index.homes[order]
+    wanted = (gaps <= ratio ** 2 * gaps[:, :1]) | (before <= k)
+    if (index.homes[order].sum(axis=1) <= k).any():
+        return tuple(np.indices((len(queries), len(index.homes))).reshape(2, -1))
+    row, column = np.nonzero(wanted)
+    return row, order[row, column]
+
+
 def search(spark: SparkSession, index: PostingIndex | None, queries: DataFrame, k: int = 20,
-           ratio: float = 1.25, width: int = 256, id_col: str = "vec_id", vector: str = "embedding") -> DataFrame:
+           ratio: float = 1.12, width: int = 256, id_col: str = "vec_id", vector: str = "embedding",
+           group_rows: int = 4000) -> DataFrame:
     """The ``k`` stored vectors with the largest inner product for each query, its own id left out.
 
     Returns query_id, rank from 1, vec_id and score, computed in double
     precision; ties go to the smaller vec_id. A query reads the lists whose
     centroids are within ``ratio`` times the smallest distance, and further ones
     until they hold more than ``k`` different vectors. Queries with an unusable
-    vector give no rows.
+    vector, or another number of components than the index, give no rows.
+
+    A list with more than about ``group_rows`` postings is cut into blocks, and
+    one with more queries into tiles, so that no task gets a crowded list whole.
     """
-    schema = "query_id bigint, vec_id bigint, score double"
     if index is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    shared = spark.sparkContext.broadcast((index.graph, index.members))
-    dimension = index.dimension
+    dimension = index.sample.shape[1]
+    asked = (queries.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector).cast("array<float>").alias("v"))
+             .where(F.col("id").isNotNull() & usable(F.col("v")) & (F.size("v") == dimension)))
+    trial = index.sample[:2000]
+    expected = np.bincount(choose_lists(index, trial, k, ratio, width)[1], minlength=len(index.sizes))
+    blocks = np.maximum(-(-index.sizes // group_rows), 1)
+    tiles = np.maximum(np.ceil(expected / len(trial) * asked.count() / group_rows), 1).astype(int)
+    shared = spark.sparkContext.broadcast((index, blocks, tiles))  # bounded by the index's sample
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each list, the queries of a batch that read it, at most 1,000 to a row."""
-        graph, members = shared.value
+        own, n_blocks, n_tiles = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                raw = _matrix(part.column(1), dimension)
-                point = np.concatenate([raw, np.zeros((len(raw), 1))], axis=1).astype("<f4")
-                order, gaps = graph.search(point, width)
-                before = np.cumsum(members[order], axis=1) - members[order]
-                wanted = (gaps <= ratio ** 2 * gaps[:, :1]) | (before <= k)
-                if (members[order].sum(axis=1) <= k).any():
-                    order, wanted = np.tile(np.arange(len(members)), (len(raw), 1)), np.ones((len(raw), len(members)), bool)
-                row, col = np.nonzero(wanted)
-                to = order[row, col]
-                by = np.argsort(to, kind="stable")
-                cuts = np.flatnonzero(np.diff(to[by])) + 1
-                groups = np.split(row[by], cuts)
+                ids, raw = part.column(0).to_numpy(), _matrix(part.column(1), dimension)
+                row, to = choose_lists(own, raw, k, ratio, width)
+                floor = score_floor(own, raw, row, to, k)
+                copy = np.repeat(np.arange(len(row)), n_blocks[to])
+                block = np.arange(len(copy)) - np.repeat(np.cumsum(n_blocks[to]) - n_blocks[to], n_blocks[to])
+                row, to = row[copy], to[copy]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(to[by][np.concatenate([[0], cuts])], pa.int32()),
-                     pa.array([part.column(0).to_numpy()[g] for g in groups], pa.list_(pa.int64())),
-                     pa.array([raw[g].ravel() for g in groups], pa.list_(pa.float32()))],
-                    names=["list", "query_ids", "queries"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                members = batch.column(2).slice(i, 1).flatten()
-                ids = members.field("vec_id").to_numpy()
-                stored = _matrix(members.field("vector"), dimension).astype(float)
-                query_ids = batch.column(0).slice(i, 1).flatten().to_numpy()
-                queries_ = _matrix(batch.column(1).slice(i, 1), 1).reshape(-1, dimension).astype(float)
-                q, s, scores = best_pairs(query_ids, queries_, ids, stored, k)
-                yield pa.RecordBatch.from_arrays([pa.array(q), pa.array(s), pa.array(scores)],
-                                                 names=["query_id", "vec_id", "score"])
-
-    asked = (queries.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector).cast("array<float>").alias("v"))
-             .where(F.col("id").isNotNull() & usable(F.col("v")) & (F.size("v") == dimension)))
-    chosen = asked.mapInArrow(choose, "list int, query_ids array<bigint>, queries array<float>")
-    found = (chosen.join(spark.read.parquet(index.path), "list").select("query_ids", "queries", "members")
-             .mapInArrow(compare, schema).dropDuplicates(["query_id", "vec_id"]))
+                    [pa.array(to, pa.int32()), pa.array(block, pa.int32()), pa.array(ids[row] % n_tiles[to], pa.int32()),
+                     pa.array(ids[row]), pa.array(floor[row]),
+                     part.column(1).take(pa.array(row))],
+                    names=[n.split()[0] for n in QUERIES.split(", ")])
+
+    def compare(postings: pa.Table, reading: pa.Table) -> pa.Table:
+        found = best_pairs(*(_columns(t, names, dimension) for t, names in (
+            (reading, ("query_id", "query")), (postings, ("vec_id", "vector")))), reading["floor"].to_numpy(), k)
+        return pa.table([pa.array(c) for c in found], names=["query_id", "vec_id", "score"])
+
+    cuts = spark.createDataFrame([(i, int(b), int(t)) for i, (b, t) in enumerate(zip(blocks, tiles))],
+                                 "list int, blocks int, tiles int")
+    stored = (spark.read.parquet(index.path).join(F.broadcast(cuts), "list")  # one row for each list
+              .select("list", F.pmod("vec_id", "blocks").cast("int").alias("block"),
+                      F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), "vec_id", "vector"))
+    key = ["list", "block", "tile"]
+    found = (stored.groupBy(*key).cogroup(asked.mapInArrow(choose, QUERIES).groupBy(*key))
+             .applyInArrow(compare, FOUND).dropDuplicates(["query_id", "vec_id"]))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def best_pairs(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, stored: np.ndarray,
+def _columns(table: pa.Table, names: tuple[str, str], dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors, in double precision."""
+    vectors = table[names[1]].combine_chunks()
+    return table[names[0]].to_numpy(), _matrix(vectors, dimension).astype(float)
+
+
+def score_floor(index: PostingIndex, queries: np.ndarray, row: np.ndarray, to: np.ndarray, k: int) -> np.ndarray:
+    """A score that at least ``k`` vectors in the lists read by each query reach.
+
+    It comes from the sample vectors that are stored in these lists. One more
+    than ``k`` is counted, since the query itself may be among them.
+    """
+    if len(index.sample) <= k:
+        return np.full(len(queries), -np.inf)
+    reads = np.zeros((len(queries), len(index.sizes)), bool)
+    reads[row, to] = True
+    scores = np.where(reads[:, index.sample_lists], queries @ index.sample.T, -np.inf)
+    return np.partition(scores, -k - 1, axis=1)[:, -k - 1] - 1e-4 * (queries.astype(float) ** 2).sum(axis=1)
+
+
+def best_pairs(queries: tuple[np.ndarray, np.ndarray], stored: tuple[np.ndarray, np.ndarray], floor: np.ndarray,
                k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each query its ``k`` best stored vectors, as three columns.
+    """For each query its ``k`` best stored vectors that reach its floor, as three columns.
 
     Matrix products round equal vectors differently by position. They only
     select, with some slack; the scores are then summed in one fixed order, so
     that equal vectors tie.
     """
-    rough = queries @ stored.T
+    (query_ids, asked), (ids, vectors) = queries, stored
+    if not len(ids) or not len(query_ids):
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    rough = asked @ vectors.T
     rough[query_ids[:, None] == ids[None, :]] = -np.inf
-    least = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+    most = min(k, len(ids))
+    least = np.maximum(np.partition(rough, -most, axis=1)[:, -most], floor)
     slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(least), least, 0)))
-    row, col = np.nonzero((rough >= (least - slack)[:, None]) & np.isfinite(rough))
-    scores = (queries[row] * stored[col]).sum(axis=1)
-    order = np.lexsort((ids[col], -scores, row))
-    row, col, scores = row[order], col[order], scores[order]
-    first = np.searchsorted(row, row)
-    kept = np.arange(len(row)) - first < k
-    return query_ids[row[kept]], ids[col[kept]], scores[kept]
+    row, column = np.nonzero((rough >= (least - slack)[:, None]) & np.isfinite(rough))
+    scores = (asked[row] * vectors[column]).sum(axis=1)
+    order = np.lexsort((ids[column], -scores, row))
+    row, column, scores = row[order], column[order], scores[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return query_ids[row[kept]], ids[column[kept]], scores[kept]
