@@ -135,9 +135,8 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embed
     """Store every usable vector in the lists of its nearest centroids; None if there is no such vector.
 
     Centroids come from at most ``sample_size`` vectors, chosen by a hash of
-    their ids. A vector is copied to further lists whose centroids are within
-    ``boundary`` times its smallest distance, unless a centroid chosen before is
-    closer to them than the vector is; up to ``copies`` lists. All vectors need the same number of components as most of the sample; others
+    their ids. A vector near a boundary is stored in all lists whose centroids are
+    within ``boundary`` times its smallest distance, in ``copies`` at most. All vectors need the same number of components as most of the sample; others
     take no part.
     """
     spark = vectors.sparkSession
@@ -165,17 +164,10 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embed
                 continue
             raw = _matrix(batch.column(1), dimension)
             place = _level(raw, longest)
-            order, gaps = own.search(place, 2 * copies)
-            chosen = [(np.arange(len(raw)), order[:, 0])]
-            taken = np.zeros(order.shape, bool)
-            taken[:, 0] = True
-            for j in range(1, order.shape[1]):
-                apart = np.stack([((own.centroids[order[:, j]] - own.centroids[order[:, i]]) ** 2).sum(axis=1)
-                                  for i in range(j)], axis=1)
-                hidden = ((apart < gaps[:, [j]]) & taken[:, :j]).any(axis=1)
-                taken[:, j] = (gaps[:, j] <= boundary ** 2 * gaps[:, 0]) & ~hidden & (taken.sum(axis=1) < copies)
-                chosen.append((np.flatnonzero(taken[:, j]), order[taken[:, j], j]))
-            row, to = (np.concatenate(c) for c in zip(*chosen))
+            order, gaps = own.search(place, copies)
+            further, column = np.nonzero(gaps[:, 1:] <= boundary ** 2 * gaps[:, :1])
+            row = np.concatenate([np.arange(len(raw)), further])
+            to = np.concatenate([order[:, 0], order[further, column + 1]])
             ids = batch.column(0).to_numpy()[row]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(to, pa.int32()), pa.array(np.arange(len(row)) < len(raw)), pa.array(ids),
@@ -186,7 +178,7 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embed
     homes, sizes = np.zeros(lists, int), np.zeros(lists, int)
     for r in spark.read.parquet(path).groupBy("list").agg(F.count_if("home"), F.count("*")).collect():
         homes[r[0]], sizes[r[0]] = r[1], r[2]
-    return PostingIndex(path, graph, kept, graph.search(points, 2 * copies)[0][:, 0], homes, sizes)
+    return PostingIndex(path, graph, kept, graph.search(points, copies)[0][:, 0], homes, sizes)
 
 
 def _level(points: np.ndarray, longest: float) -> np.ndarray:
