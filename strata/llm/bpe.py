@@ -68,7 +68,7 @@ class BpeCodec:
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_split = regex.compile(
             "(" + "|".join(regex.escape(s) for s in self._special) + ")") if self._special else None
-        self._library = Tokenizer.from_str(description)
+        self.library = Tokenizer.from_str(description)
         names = {**{i: t for t, i in vocab.items()}, **{i: t for t, i in self._special.items()}}
         self._names = [names.get(i, "").encode() for i in range(max(names) + 1)]
         self._cache = WordCache(self._encode_chunks)
@@ -86,7 +86,7 @@ class BpeCodec:
         """The words of a piece of text, as the bytes that the merges start from."""
         if LATIN.fullmatch(chunk):
             return [w.encode() for w in self._pattern.findall(unicodedata.normalize("NFC", chunk).lower())]
-        found = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(chunk))
+        found = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(chunk))
         return [bytes(self._byte_of[c] for c in word) for word, _ in found]
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
@@ -102,10 +102,10 @@ class BpeCodec:
             else:
                 parts.append(self._words(chunk))
         words = list({w for p in parts for w in p if isinstance(w, bytes)})
-        ids = dict(zip(words, self._merge(words)))
+        ids = dict(zip(words, self.merge(words)))
         return [b"".join([ids[w] if isinstance(w, bytes) else w.to_bytes(4, "little") for w in p]) for p in parts]
 
-    def _merge(self, words: list[bytes]) -> list[bytes]:
+    def merge(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, all words merged together through the pair index."""
         if not words:
             return []

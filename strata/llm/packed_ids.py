@@ -13,6 +13,7 @@ cluster reaches, and a lost task is simply run again.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.batches import WordCache
+from strata.llm.bpe import BpeCodec, byte_letters, read_description
 
 BLOCKS = ("shard int, first bigint, n_ids bigint, width int, doc_ids array<bigint>, "
           "ends array<bigint>, packed binary")
@@ -31,12 +32,16 @@ BLOCKS = ("shard int, first bigint, n_ids bigint, width int, doc_ids array<bigin
 
 def pack(ids: np.ndarray, width: int) -> bytes:
     """Ids of at most ``width`` bits, each in exactly that many bits, lowest bit first."""
+    if width == 16:
+        return ids.astype("<u2").tobytes()
     bits = np.unpackbits(ids.astype("<u4").view(np.uint8), bitorder="little").reshape(-1, 32)
     return np.packbits(bits[:, :width], bitorder="little").tobytes()
 
 
 def unpack(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
     """``count`` ids from position ``start`` on, without reading what comes before."""
+    if width == 16:
+        return np.frombuffer(packed, "<u2", count, 2 * start).astype("<u4")
     first, skipped = divmod(start * width, 8)
     raw = np.frombuffer(packed, np.uint8)[first:(start + count) * width // 8 + 1]
     bits = np.zeros((count, 32), np.uint8)
@@ -44,21 +49,19 @@ def unpack(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
     return np.packbits(bits, bitorder="little").view("<u4")
 
 
-@lru_cache(maxsize=2)
-def library_ids(description: str) -> WordCache:
-    """Ids from the tokenizers library for each word, kept for later tasks of the worker.
+class LibraryCodec(BpeCodec):
+    """Merges words with the tokenizers library's own model."""
 
-    Only for tokenizers that drop white space: their ids of a text are those of
-    its words in order.
-    """
-    tokenizer = Tokenizer.from_str(description)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        tokenize, letters = self.library.model.tokenize, byte_letters()
+        spelled = [w.decode() if w.isascii() else "".join([letters[b] for b in w]) for w in words]
+        return [array("I", [t.id for t in tokenize(w)]).tobytes() for w in spelled]
 
-    def learn(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-    return WordCache(learn, limit=800_000)
+
+@lru_cache(maxsize=2)
+def library_codec(description: str) -> LibraryCodec:
+    """The codec of a description, kept for later tasks of the same worker."""
+    return LibraryCodec(description)
 
 
 def write_packed(docs: DataFrame, tokenizer_path: str, path: str, end_id: int, id_col: str = "doc_id",
@@ -70,15 +73,14 @@ def write_packed(docs: DataFrame, tokenizer_path: str, path: str, end_id: int, i
     ids, and a longer document has a block of its own.
     """
     spark = docs.sparkSession
-    with open(tokenizer_path, encoding="utf-8") as f:
-        description = f.read()
+    description = read_description(tokenizer_path)
     shared = spark.sparkContext.broadcast(description)
     largest = max(Tokenizer.from_str(description).get_vocab(with_added_tokens=True).values())
     width = max(largest, end_id, 1).bit_length()
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, shard = library_ids(shared.value), TaskContext.get().partitionId()
+        codec, shard = library_codec(shared.value), TaskContext.get().partitionId()
         first, doc_ids, ends, parts, size = 0, [], [], [], 0
 
         def closed() -> pa.RecordBatch:
@@ -91,7 +93,7 @@ def write_packed(docs: DataFrame, tokenizer_path: str, path: str, end_id: int, i
 
         for batch in batches:
             texts = batch.column(1).cast(pa.large_binary()).to_pylist()
-            for doc_id, ids in zip(batch.column(0).to_pylist(), cache.joined(texts)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), codec.encode(texts)):
                 parts += [ids, end]
                 size += len(ids) // 4 + 1
                 doc_ids.append(doc_id)
