@@ -15,9 +15,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.lineage import reliable_checkpoint
 from strata.session import new_run_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
+BLANKS = " \t\n\x0b\x0c\r"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 #: Words in a window that counts as repeated text.
@@ -36,8 +38,13 @@ def words_of(text: Column) -> Column:
 
 def repeated_words(words: Column) -> Column:
     """How many words stand in a window of eight words that occurs at least twice in the text."""
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW - 1))
-    windows = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
+    def joined(hashes: Column, n: int) -> Column:
+        """Hashes of stretches twice as long, from those of stretches of ``n`` words."""
+        return F.transform(F.slice(hashes, F.lit(1), F.size(hashes) - n),
+                           lambda h, i: F.xxhash64(h, F.get(hashes, i + n)))
+
+    windows = bound(F.transform(words, lambda w: F.xxhash64(w)), lambda one: bound(
+        joined(one, 1), lambda two: bound(joined(two, 2), lambda four: joined(four, 4))))
 
     def covered(places: Column) -> Column:
         steps = F.transform(places, lambda p, i: F.when(i == 0, WINDOW).otherwise(
@@ -69,17 +76,13 @@ def text_measures(text: Column) -> Column:
         repeated_words(words).cast("bigint").alias("n_repeat_words")))
 
 
-def line_hash(line: Column) -> Column:
-    """The hash of a line in lower case, without digits and with single spaces."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", ""), SPACE, " ")
-    return F.xxhash64(F.trim(plain))
-
+def line_hashes(text: Column) -> Column:
+    """For each line of a text, the hash of its lower-case form without digits and outer white space.
 
-def hashed_lines(text: Column) -> Column:
-    """The lines of a text that have a word: their hash and number of words."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(NOT_SPACE))
-    return F.transform(lines, lambda x: F.struct(
-        line_hash(x).alias("h"), F.size(F.split(F.trim(F.regexp_replace(x, SPACE, " ")), " ")).alias("n")))
+    Lines without a word have null.
+    """
+    plain = F.split(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[0-9]+", ""), "\n")
+    return F.transform(plain, lambda x: bound(F.btrim(x, F.lit(BLANKS)), lambda t: F.when(t != "", F.xxhash64(t))))
 
 
 def frequent_lines(docs: DataFrame, min_documents: int = 10, share: float = 0.1,
@@ -92,13 +95,14 @@ def frequent_lines(docs: DataFrame, min_documents: int = 10, share: float = 0.1,
     which near copies mostly have in common too. A host has at most
     mean lines per document / ``share`` such lines. A null host is the host ''.
     """
-    seen = (docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                        F.array_distinct(F.transform(hashed_lines(F.col(text)), lambda x: x["h"])).alias("lines"))
-            .where("size(lines) > 0")
-            .select("host", F.array_min("lines").alias("document"),
-                    F.explode(F.concat("lines", F.array(F.lit(None).cast("bigint")))).alias("line"))
-            .groupBy("host", "line", "document").agg(F.lit(1).alias("one"))
-            .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents))
+    whole = F.lit(None).cast("bigint")  # stands for the document itself, to count the host's documents
+    seen = reliable_checkpoint(
+        docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+                    F.array_distinct(F.array_compact(line_hashes(F.col(text)))).alias("lines"))
+        .select("host", F.array_min("lines").alias("document"),
+                F.explode(F.when(F.size("lines") > 0, F.concat("lines", F.array(whole)))).alias("line"))
+        .groupBy("host", "line", "document").agg(F.lit(1).alias("one"))
+        .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents))
     totals = seen.where("line IS NULL").select("host", F.col("n").alias("documents"))
     return (seen.where("line IS NOT NULL").join(totals, "host").where(F.col("n") > share * F.col("documents"))
             .groupBy("host").agg(F.sort_array(F.collect_set("line")).alias("frequent")))
@@ -106,14 +110,14 @@ def frequent_lines(docs: DataFrame, min_documents: int = 10, share: float = 0.1,
 
 def apply_line_rules(docs: DataFrame, host: str = "source", text: str = "text", min_left: float = 0.3,
                      min_words: int = 20, max_repeated: int = 30, **limits) -> DataFrame:
-    """All rows and columns of ``docs`` with a struct column ``rules``.
+    """All rows and columns of ``docs`` with the columns ``rules`` and ``clean_text``.
 
     ``rules`` holds the measures of the whole text; ``base_failed``, true below
     ``min_words`` words or above ``max_repeated`` percent of repeated words;
-    ``removed_words``, the words in lines that the host repeats too often;
-    ``clean_text``, the text without these lines; and ``kept``, false if the base
-    rules failed or less than the share ``min_left`` of the words remains.
-    A column of ``docs`` named ``rules`` is replaced. The frequent lines are
+    ``removed_words``, the words in lines that the host repeats too often; and
+    ``kept``, false if the base rules failed or less than the share ``min_left`` of
+    the words remains. ``clean_text`` is the text without the removed lines, null for a null
+    text. Columns of ``docs`` with these two names are replaced. The frequent lines are
     written to the run's folder first, so that Spark knows their size when it
     plans the join.
     """
@@ -121,23 +125,24 @@ def apply_line_rules(docs: DataFrame, host: str = "source", text: str = "text",
     path = f"{new_run_dir(spark, 'frequent-lines')}/lines"
     frequent_lines(docs, host=host, text=text, **limits).write.parquet(path)
     found = spark.read.parquet(path).select(F.col("host").alias("_host"), F.col("frequent").alias("_frequent"))
-    columns = [c for c in docs.columns if c != "rules"]
+    columns = [c for c in docs.columns if c not in ("rules", "clean_text")]
     joined = docs.join(found, F.coalesce(docs[host].cast("string"), F.lit("")) == found["_host"], "left")
 
     body, frequent = F.col(text), F.coalesce("_frequent", F.array().cast("array<bigint>"))
-    removed = F.when(F.size(frequent) > 0, F.aggregate(
-        F.filter(hashed_lines(body), lambda x: F.array_contains(frequent, x["h"])),
-        F.lit(0), lambda total, x: total + x["n"])).otherwise(0).cast("bigint")
-    clean = F.when(F.size(frequent) > 0, F.array_join(
-        F.filter(F.split(body, "\n"), lambda x: ~x.rlike(NOT_SPACE) | ~F.array_contains(frequent, line_hash(x))),
-        "\n")).otherwise(body)
+
+    def lines(removed: bool) -> Column:
+        """The lines that the host repeats too often, or the others."""
+        return bound(line_hashes(body), lambda hashes: F.filter(F.split(body, "\n"), lambda _, i: F.coalesce(
+            F.array_contains(frequent, F.get(hashes, i)), F.lit(False)) == removed))
+
+    removed_words = F.coalesce(F.size(words_of(F.array_join(lines(True), "\n"))), F.lit(0)).cast("bigint")
 
     def verdict(m: Column, gone: Column) -> Column:
         failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeated * m["n_words"])
         return F.struct(*[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
                                                   "n_repeat_words")],
-                        failed.alias("base_failed"), gone.alias("removed_words"), clean.alias("clean_text"),
+                        failed.alias("base_failed"), gone.alias("removed_words"),
                         (~failed & (m["n_words"] - gone >= min_left * m["n_words"])).alias("kept"))
 
-    rules = bound(text_measures(body), lambda m: bound(removed, lambda gone: verdict(m, gone)))
-    return joined.select(*columns, rules.alias("rules"))
+    rules = bound(text_measures(body), lambda m: bound(removed_words, lambda gone: verdict(m, gone)))
+    return joined.select(*columns, rules.alias("rules"), F.array_join(lines(False), "\n").alias("clean_text"))
