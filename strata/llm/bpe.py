@@ -45,6 +45,8 @@ class BpeCodec:
     kind raises ValueError.
     """
 
+    cached_words = 400_000
+
     def __init__(self, description: str):
         spec = json.loads(description)
         model = spec["model"]
@@ -71,7 +73,7 @@ class BpeCodec:
         self.library = Tokenizer.from_str(description)
         names = {**{i: t for t, i in vocab.items()}, **{i: t for t, i in self._special.items()}}
         self._names = [names.get(i, "").encode() for i in range(max(names) + 1)]
-        self._cache = WordCache(self._encode_chunks)
+        self._cache = WordCache(self._encode_chunks, self.cached_words)
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""

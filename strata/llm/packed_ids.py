@@ -52,6 +52,8 @@ def unpack(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
 class LibraryCodec(BpeCodec):
     """Merges words with the tokenizers library's own model."""
 
+    cached_words = 900_000
+
     def merge(self, words: list[bytes]) -> list[bytes]:
         tokenize, letters = self.library.model.tokenize, byte_letters()
         spelled = [w.decode() if w.isascii() else "".join([letters[b] for b in w]) for w in words]

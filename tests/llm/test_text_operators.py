@@ -155,7 +155,7 @@ def test_kneser_ney_probabilities_sum_to_one():
 
 
 def test_texts_like_the_target_score_lower(spark):
-    rows = [(i, ("red green blue " if i % 4 == 0 else "one two three ") * 20) for i in range(80)] + [(900, None)]
+    rows = [(i, ("red green blue " if i % 4 == 0 else "blue green red ") * 20) for i in range(80)] + [(900, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     models = lm_scoring.train_models(docs, docs["doc_id"] % 8 == 0, size=16)
     got = {r.doc_id: r.x for r in docs.select("doc_id", lm_scoring.loss_difference(docs, models).alias("x")).collect()}
