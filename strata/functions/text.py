@@ -46,7 +46,7 @@ def _numeric_reference(token: Column) -> Column:
     """The character of a numeric reference token, NULL for other tokens."""
     hex_digits = F.when(
         token.startswith("&#x") | token.startswith("&#X"),
-        F.regexp_extract(token, r"^&#[xX]([0-9a-fA-F]+);$", 1),
+        F.regexp_extract(token, r"^&#[xX]0*([0-9a-fA-F]+);$", 1),
     ).otherwise(F.hex(F.regexp_extract(token, r"^&#([0-9]+);$", 1).try_cast("bigint")))
     code_point = F.conv(hex_digits, 16, 10).try_cast("bigint")
     valid = token.startswith("&#") & (F.length(hex_digits) <= 6) & (code_point <= 0x10FFFF)

@@ -53,16 +53,26 @@ def bibliography_tables(spark: SparkSession, data_dir: str, tagged: bool = True,
     return Tables(shred_articles(records, fields=art_fields), inproc, shred_authorship(records))
 
 
+def _stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh folder and return what was written."""
+    path = f"{new_run_dir(spark, 'load')}/{name}"
+    write_table(table, path)
+    return spark.read.parquet(path)
+
+
 def load_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bibliography_tables(spark, data_dir).article
+    """Write the article table."""
+    return _stored(spark, bibliography_tables(spark, data_dir).article, "article")
 
 
 def load_inproceedings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bibliography_tables(spark, data_dir, tagged=False).inproceedings
+    """Write the table of conference papers."""
+    return _stored(spark, bibliography_tables(spark, data_dir, tagged=False).inproceedings, "inproceedings")
 
 
 def load_authorship(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bibliography_tables(spark, data_dir).authorship
+    """Write the table of papers and their authors."""
+    return _stored(spark, bibliography_tables(spark, data_dir).authorship, "authorship")
 
 
 def load_bibliography(spark: SparkSession, data_dir: str) -> DataFrame:
