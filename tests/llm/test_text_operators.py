@@ -106,7 +106,7 @@ def test_rule_measures_match_a_plain_count(docs):
 
 
 def test_lines_that_a_host_repeats_are_removed(spark):
-    body = lambda i: " ".join(f"own{i}x{k}" for k in range(30))
+    body = lambda i: " ".join(f"own{chr(97 + i)}{'x' * k}" for k in range(30))
     rows = [(i, "Home  | page 7\n" + body(i), "h") for i in range(20)]
     rows += [(100 + i, f"HOME  | page {i}\nfew words", "h") for i in range(2)]
     rows += [(200 + i, "\n".join(f"copied line {k} " + body(k) for k in range(3)), "h") for i in range(15)]
