@@ -2,7 +2,7 @@
 
 The dump arrives as ``(line_no, raw)`` rows: raw ISO-8859-1 bytes of each
 line, with no XML declaration or root element. A record opens with
-``<kind key="..." ...>`` (attributes in any order) and closes with
+``<kind key="..." ...>`` (attributes in any order, also over several lines) and closes with
 ``</kind>``; a record may open on the line where the previous one closes,
 and a first field may share its opening line.
 
@@ -25,15 +25,21 @@ from pyspark.sql import functions as F
 from strata.functions.text import clean_xml_text, decode_references, whole_number
 from strata.operators.ordering import carry_last_marker
 
-# An element that opens a record: any tag carrying a key attribute.
-RECORD_OPEN = r"""<([A-Za-z]+)\s[^<>]*?\bkey\s*=\s*(?:"[^"]*"|'[^']*')[^<>]*>"""
+# Elements that hold a record even if the key is missing.
+RECORD_KINDS = ("article", "inproceedings", "proceedings", "book", "incollection", "phdthesis",
+                "mastersthesis", "www")
+KEY = r"""\bkey\s*=\s*(?:"[^"]*"|'[^']*')"""
+# A tag that opens a record: any with a key attribute, and any of a record element. The
+# latter may run on to the next line.
+RECORD_OPEN = (rf"<[A-Za-z]+\s[^<>]*?{KEY}[^<>]*>"
+               rf"|<(?:{'|'.join(RECORD_KINDS)})(?![\w-])[^<>]*(?:>|$)")
 
 PAPER_KINDS = ("article", "inproceedings")
 
 
 def _element_texts(body: Column, element: str) -> Column:
     return F.regexp_extract_all(
-        body, F.lit(rf"(?s)<{element}(?:\s[^<>]*)?>(.*?)</{element}>"), 1)
+        body, F.lit(rf"(?s)<{element}(?:\s[^<>]*)?(?<!/)>(.*?)</{element}>"), 1)
 
 
 def dump_segments(lines: DataFrame, width: int | None = None) -> DataFrame:
@@ -65,7 +71,7 @@ def records_from_segments(segments: DataFrame) -> DataFrame:
 
     ``idx`` numbers the records opened on the same line; ``closed`` tells
     whether the record's closing tag was found; ``body`` is the text between
-    the opening tag and the closing tag.
+    the opening tag and the closing tag. ``rec_key`` is NULL if the tag has no key.
     """
     segments = segments.where(F.col("record").isNotNull())
     grouped = (segments.groupBy("record")
@@ -76,7 +82,7 @@ def records_from_segments(segments: DataFrame) -> DataFrame:
     open_tag = F.regexp_extract("text", r"^(<[^<>]*>)", 1)
     double_quoted = F.regexp_extract(open_tag, r"""\bkey\s*=\s*"([^"]*)\"""", 1)
     single_quoted = F.regexp_extract(open_tag, r"""\bkey\s*=\s*'([^']*)'""", 1)
-    key = F.when(double_quoted != "", double_quoted).otherwise(single_quoted)
+    key = F.when(open_tag.rlike(KEY), F.when(double_quoted != "", double_quoted).otherwise(single_quoted))
     rec = (rec.withColumn("kind", F.regexp_extract("text", r"^<([A-Za-z]+)", 1))
            .withColumn("rec_key", decode_references(key))
            .withColumn("_open_len", F.length(open_tag))
@@ -94,7 +100,7 @@ def dump_records(lines: DataFrame, width: int | None = None) -> DataFrame:
 
 def papers_from_records(records: DataFrame) -> DataFrame:
     """Articles and conference papers with decoded fields, from :func:`dump_records` rows."""
-    rec = records.where(F.col("kind").isin(*PAPER_KINDS) & F.col("closed"))
+    rec = records.where(F.col("kind").isin(*PAPER_KINDS) & F.col("closed") & F.col("rec_key").isNotNull())
     body = F.col("body")
     venue = F.when(F.col("kind") == "article", F.try_element_at(_element_texts(body, "journal"), F.lit(-1))) \
         .otherwise(F.try_element_at(_element_texts(body, "booktitle"), F.lit(-1)))
@@ -114,8 +120,8 @@ def parse_dump_records(lines: DataFrame, width: int | None = None) -> DataFrame:
     order; title, venue (journal or booktitle) and year take the last such
     element. Texts are decoded and trimmed; a year that is not a whole number
     is NULL. Records of other kinds are skipped, and their authors never
-    attach to other records. Records without a closing tag are left out and
-    reported by :func:`dump_problems`.
+    attach to other records. Records without a closing tag or a key are left
+    out and reported by :func:`dump_problems`.
     """
     return papers_from_records(dump_records(lines, width))
 
@@ -125,7 +131,7 @@ def problems_from(records: DataFrame, segments: DataFrame) -> DataFrame:
     bad = records.select(
         "start_line", "kind", "rec_key",
         F.when(~F.col("closed"), F.lit("no closing tag"))
-        .when(F.col("rec_key") == "", F.lit("no key")).alias("problem"))
+        .when(F.coalesce("rec_key", F.lit("")) == "", F.lit("no key")).alias("problem"))
     orphans = (segments.where(F.col("record").isNull() & (F.trim("text") != ""))
                .select(F.col("line_no").alias("start_line"), F.lit(None).cast("string").alias("kind"),
                        F.lit(None).cast("string").alias("rec_key"),

@@ -105,6 +105,26 @@ def test_parse_hand_made_dump(spark):
     assert problems == {("journals/j/Open", "no closing tag"), (None, "text before the first record")}
 
 
+def test_parse_odd_tags(spark):
+    """Made-up records: an opening tag over two lines, none with a key, and empty fields."""
+    lines = _lines(spark, [
+        '<article mdate="2020-01-01"',
+        ' key="journals/j/Split"><author>Ada Quill</author>',
+        '<title />',
+        '<year>2001</year><title>Real</title></article>',
+        '<article mdate="2020-01-01"><author>No Key</author></article>',
+        '<inproceedings key="conf/c/Next"><author>Bo Reed</author><booktitle/><year>2002</year></inproceedings>',
+    ])
+    got = {r.rec_key: (r.start_line, r.authors, r.title, r.venue, r.year)
+           for r in parse_dump_records(lines, width=2).collect()}
+    first = lines.agg({"line_no": "min"}).first()[0]
+    assert got["journals/j/Split"] == (first, ["Ada Quill"], "Real", None, 2001)
+    assert got["conf/c/Next"][1:] == (["Bo Reed"], None, None, 2002)
+    assert len(got) == 2
+    assert [(r.kind, r.rec_key, r.problem) for r in dump_problems(lines, width=2).collect()] == [
+        ("article", None, "no key")]
+
+
 def test_append_adds_only_new_rows_once(spark, sf001, scratch):
     records = read_table(spark, sf001, "pub_records")
     tables = f"{scratch}/tables"
