@@ -30,11 +30,12 @@ def parse_dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_dump_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load pub_records into fresh tables, then append the newer dump's new rows.
 
+    The parsed dump is checkpointed, because each table's append reads it again.
     Returns the added rows.
     """
     tables_dir = new_run_dir(spark, "bibliography-append")
     load_bibliography(spark, read_table(spark, data_dir, "pub_records"), tables_dir)
-    batch = dump.parse_dump_records(read_table(spark, data_dir, "dump_lines"))
+    batch = reliable_checkpoint(dump.parse_dump_records(read_table(spark, data_dir, "dump_lines")))
     return append_batch(spark, tables_dir, batch)
 
 
