@@ -7,6 +7,7 @@ repeats and self-links included.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +31,30 @@ def link_counts(edges: DataFrame) -> DataFrame:
 
 def no_outlinks(titles: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
     """(id, title): the ``k`` lowest-numbered titled pages that are no edge's source."""
-    return (titles.join(edges.select(F.col("src").alias("id")), "id", "left_anti")
+    return (titles.join(edges.select(F.col("src").alias("id")).distinct(), "id", "left_anti")
             .select("id", "title").orderBy("id").limit(k))
 
 
 def no_inlinks(titles: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
-    """(id, title): the ``k`` lowest-numbered titled pages that are no edge's target."""
-    return (titles.join(edges.select(F.col("dst").alias("id")), "id", "left_anti")
+    """(id, title): the ``k`` lowest-numbered titled pages that are no edge's target.
+
+    Targets are made distinct per task before they are shuffled, so a page that
+    receives a large share of all links sends one row from each task.
+    """
+    return (titles.join(edges.select(F.col("dst").alias("id")).distinct(), "id", "left_anti")
             .select("id", "title").orderBy("id").limit(k))
 
 
 def untitled_targets(titles: DataFrame, edges: DataFrame) -> DataFrame:
-    """(id, in_links, sources): link targets without a title, with their link counts."""
-    return (edges.join(titles.select(F.col("id").alias("dst")), "dst", "left_anti")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.count(F.lit(1)).alias("in_links"),
-                 F.count_distinct("src").alias("sources")))
+    """(id, in_links, sources): link targets without a title, with their link counts.
+
+    Links are counted by source and target, then by target, before titles are
+    looked up, so the join sees one row for each target.
+    """
+    counts = (edges.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy(F.col("dst").alias("id"))
+              .agg(F.sum("n").alias("in_links"), F.count("src").alias("sources")))
+    return counts.join(titles.select("id"), "id", "left_anti")
 
 
 def _edge_weights(edges: DataFrame) -> DataFrame:
@@ -70,8 +79,9 @@ def pagerank(spark: SparkSession, titles: DataFrame, edges: DataFrame, iteration
     than redistributed; untitled targets gain and pass on rank and count in
     the final total. There is no convergence test.
 
-    The edge weights are computed once, hash-partitioned by source and
-    checkpointed, so each step shuffles only the rank vector and the shares.
+    The edge weights are computed and checkpointed once, then cached
+    hash-partitioned by source, so each step shuffles only the rank vector and
+    the shares; a lost cached partition is rebuilt from the checkpoint.
     Each step refers to the previous ranks once, and the ranks are checkpointed to the
     reliable checkpoint folder every ``checkpoint_every`` steps, so the plan
     stays small and a lost executor recomputes at most a few steps.
@@ -81,7 +91,7 @@ def pagerank(spark: SparkSession, titles: DataFrame, edges: DataFrame, iteration
         return spark.createDataFrame([], "id bigint, rank double")
     base = (1.0 - damping) * 100.0 / n
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    weights = reliable_checkpoint(_edge_weights(edges).repartition(parts, "src"))
+    weights = reliable_checkpoint(_edge_weights(edges)).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     ranks = titles.select("id").distinct().select("id", F.lit(100.0 / n).alias("rank"))
     for step in range(1, iterations + 1):
         # One left join per step: every ranked page emits a zero for itself
@@ -96,6 +106,7 @@ def pagerank(spark: SparkSession, titles: DataFrame, edges: DataFrame, iteration
         if checkpoint_every and step % checkpoint_every == 0 and step < iterations:
             ranks = reliable_checkpoint(ranks)
     ranks = reliable_checkpoint(ranks)
+    weights.unpersist()
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("id", (F.col("rank") * F.lit(100.0 / total)).alias("rank"))
 

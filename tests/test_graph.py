@@ -52,6 +52,12 @@ def test_pagerank_one_step_by_hand(spark):
     assert got == pytest.approx({1: 6.976744186, 2: 26.744186047, 3: 66.279069767}, rel=1e-8)
 
 
+def test_untitled_targets_by_hand(spark):
+    titles = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, title string")
+    edges = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (2, 1), (7, 8)], "src bigint, dst bigint")
+    assert {tuple(r) for r in G.untitled_targets(titles, edges).collect()} == {(7, 3, 2), (8, 1, 1)}
+
+
 def test_pagerank_untitled_target(spark):
     titles = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, title string")
     edges = spark.createDataFrame([(1, 2), (1, 9)], "src bigint, dst bigint")
