@@ -92,6 +92,7 @@ def pagerank(spark: SparkSession, titles: DataFrame, edges: DataFrame, iteration
     base = (1.0 - damping) * 100.0 / n
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     weights = reliable_checkpoint(_edge_weights(edges)).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    weights.count()  # fills the cache: Spark knows its partitioning only from then on
     ranks = titles.select("id").distinct().select("id", F.lit(100.0 / n).alias("rank"))
     for step in range(1, iterations + 1):
         # One left join per step: every ranked page emits a zero for itself
