@@ -38,8 +38,9 @@ PAPER_KINDS = ("article", "inproceedings")
 
 
 def _element_texts(body: Column, element: str) -> Column:
+    """The texts of all such elements in order; '' for one written as ``<element/>``."""
     return F.regexp_extract_all(
-        body, F.lit(rf"(?s)<{element}(?:\s[^<>]*)?(?<!/)>(.*?)</{element}>"), 1)
+        body, F.lit(rf"(?s)<{element}(?:\s[^<>]*)?(?:/>|(?<!/)>(.*?)</{element}>)"), 1)
 
 
 def dump_segments(lines: DataFrame, width: int | None = None) -> DataFrame:

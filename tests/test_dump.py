@@ -119,7 +119,7 @@ def test_parse_odd_tags(spark):
            for r in parse_dump_records(lines, width=2).collect()}
     first = lines.agg({"line_no": "min"}).first()[0]
     assert got["journals/j/Split"] == (first, ["Ada Quill"], "Real", None, 2001)
-    assert got["conf/c/Next"][1:] == (["Bo Reed"], None, None, 2002)
+    assert got["conf/c/Next"][1:] == (["Bo Reed"], None, "", 2002)
     assert len(got) == 2
     assert [(r.kind, r.rec_key, r.problem) for r in dump_problems(lines, width=2).collect()] == [
         ("article", None, "no key")]
