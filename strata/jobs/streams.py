@@ -2,8 +2,9 @@
 
 Each job reads its table as a file stream, runs until everything available
 has been processed (``availableNow``), and returns the resulting table.
-Checkpoints and logs go to a fresh folder under the checkpoint root, so a
-caller that keeps that folder can restart the same query from its progress.
+Results and progress go to the folder ``run``, by default a fresh one under
+the checkpoint root. A later call with the same folder continues after the rows
+already processed.
 """
 
 from __future__ import annotations
@@ -31,24 +32,24 @@ def stream_source(data_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def stream_bibliography_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream-bibliography")
+def stream_bibliography_load(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    run = run or new_run_dir(spark, "stream-bibliography")
     q = start_bibliography_stream(spark, stream_source(data_dir, "pub_records"), f"{run}/tables",
                                   f"{run}/checkpoint")
     q.awaitTermination()
     return streamed_tables(spark, f"{run}/tables")["article"]
 
 
-def stream_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream-links")
+def stream_link_counts(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    run = run or new_run_dir(spark, "stream-links")
     for q in start_link_count_stream(spark, stream_source(data_dir, "link_lines"), f"{run}/out",
                                      f"{run}/checkpoint"):
         q.awaitTermination()
     return link_counts_table(spark, f"{run}/out")
 
 
-def stream_doc_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream-labels")
+def stream_doc_label_counts(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    run = run or new_run_dir(spark, "stream-labels")
     q = start_label_count_stream(spark, stream_source(data_dir, "rating_docs"), f"{run}/out",
                                  f"{run}/checkpoint")
     q.awaitTermination()

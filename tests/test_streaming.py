@@ -90,6 +90,12 @@ def test_label_count_stream_restarts(spark, sf001, scratch):
     assert_rows_equal(label_counts_table(spark, out).collect(), expected.collect(), ordered=True)
 
 
+def test_stream_job_continues_in_its_folder(spark, sf0001, scratch):
+    first = {tuple(r) for r in JS.stream_link_counts(spark, sf0001, f"{scratch}/links").collect()}
+    again = [tuple(r) for r in JS.stream_link_counts(spark, sf0001, f"{scratch}/links").collect()]
+    assert first and len(again) == len(first) and set(again) == first
+
+
 def test_stream_jobs_on_stored_tables(spark, sf0001):
     records = read_table(spark, sf0001, "pub_records")
     assert_rows_equal(JS.stream_bibliography_load(spark, sf0001).collect(),
