@@ -22,7 +22,7 @@ from strata.sources.bibliography import (
     shred_authorship,
     shred_inproceedings,
 )
-from strata.sources.tables import read_table, spread
+from strata.sources.tables import read_table
 
 
 class Tables(NamedTuple):
@@ -38,13 +38,11 @@ def bibliography_tables(spark: SparkSession, data_dir: str, tagged: bool = True,
     ``slim`` keeps only keys, venues and years of papers (no titles), for
     questions that never read titles.
     """
-    # Project the columns every shredder needs once, then spread: the three
-    # tables then share one redistributed copy of the paper records.
     needed = ["rec_pos", "rec_key", "kind", "author", "year", "booktitle"]
     if not slim:
         needed += ["title", "journal"]
-    records = spread(read_table(spark, data_dir, "pub_records", spread_small=False)
-                     .select(*needed).where(F.col("kind").isin(*PAPER_KINDS)))
+    records = (read_table(spark, data_dir, "pub_records")
+               .select(*needed).where(F.col("kind").isin(*PAPER_KINDS)))
     art_fields = ["year"] if slim else None
     inp_fields = ["booktitle", "year"] if slim else None
     inproc = shred_inproceedings(records, fields=inp_fields)
@@ -75,10 +73,14 @@ def load_authorship(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, bibliography_tables(spark, data_dir).authorship, "authorship")
 
 
-def load_bibliography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three tables to a fresh folder under the checkpoint root; return counts."""
+def load_bibliography(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the three tables and return their row counts.
+
+    A second load into the same ``out_dir`` replaces the first. Without it, the tables go to
+    a fresh folder under the checkpoint root.
+    """
     records = read_table(spark, data_dir, "pub_records")
-    return _load(spark, records, new_run_dir(spark, "bibliography"), mode="overwrite")
+    return _load(spark, records, out_dir or new_run_dir(spark, "bibliography"))
 
 
 def tag_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,3 +179,7 @@ def papers_per_author_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def overall_team_size_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     t = bibliography_tables(spark, data_dir, slim=True)
     return B.overall_team_size_slope(t.inproceedings, t.authorship)
+
+
+def coauthor_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.coauthor_distances(shred_authorship(read_table(spark, data_dir, "pub_records")))

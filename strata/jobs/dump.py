@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.lineage import reliable_checkpoint
+from strata.plans import refresh
 from strata.plans.append import append_batch
 from strata.plans.load import load_bibliography
 from strata.session import new_run_dir
@@ -42,3 +43,11 @@ def append_dump_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the raw dump that cannot be parsed, and text outside any record."""
     return dump.dump_problems(read_table(spark, data_dir, "dump_lines"))
+
+
+def refresh_bibliography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load pub_records with their dates, then apply the newer dump; return the papers it changed."""
+    out_dir = new_run_dir(spark, "bibliography-refresh")
+    refresh.load_dated_bibliography(spark, read_table(spark, data_dir, "pub_records"), out_dir)
+    records = dump.dump_records(read_table(spark, data_dir, "dump_lines"))
+    return refresh.refresh_bibliography(spark, out_dir, dump.papers_from_records(records, keep=["idx", "mdate"]))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.operators.append import rows_to_insert
 from strata.operators.dedup import first_per_key
 from strata.operators.lineage import reliable_checkpoint
+from strata.sinks.tables import current_folder
 
 ADDED_COLUMNS = ["table_name", "pubkey", "title", "venue", "year", "author"]
 
@@ -47,13 +48,14 @@ def rows_added_by_batch(article: DataFrame, inproceedings: DataFrame, authorship
             .unionByName(new_pairs))
 
 
-def append_batch(spark: SparkSession, tables_dir: str, batch: DataFrame) -> DataFrame:
-    """Append a batch's new rows to the tables stored under ``tables_dir``.
+def append_batch(spark: SparkSession, out_dir: str, batch: DataFrame) -> DataFrame:
+    """Append a batch's new rows to the tables last published under ``out_dir``.
 
     The added rows are computed against the stored tables and checkpointed
     before anything is appended, so the returned rows stay the rows this
     call added. Applying the same batch again adds nothing.
     """
+    tables_dir = current_folder(spark, out_dir)
     article = spark.read.parquet(f"{tables_dir}/article")
     inproc = spark.read.parquet(f"{tables_dir}/inproceedings")
     authorship = spark.read.parquet(f"{tables_dir}/authorship")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import decade
 from strata.operators import cooccurrence
+from strata.operators.distances import distances_from
 from strata.operators.regression import least_squares_slope
 
 UNKNOWN = "UNKNOWN"
@@ -365,3 +366,17 @@ def overall_team_size_slope(inproceedings: DataFrame, authorship: DataFrame,
     """(slope): one least-squares slope through every known area's points together."""
     points = authors_per_paper(inproceedings, authorship, since)
     return least_squares_slope(points, "decade", "avg_art")
+
+
+# ---------------------------------------------------------------- distances
+
+def coauthor_distances(authorship: DataFrame, author: str | None = None) -> DataFrame:
+    """(author, distance): the fewest co-authorship steps from ``author`` to everyone reachable.
+
+    By default from the author with the most papers, the first by name of several.
+    """
+    if author is None:
+        busiest = (authorship.groupBy("author").agg(F.count(F.lit(1)).alias("n"))
+                   .orderBy(F.desc("n"), "author").first())
+        author = busiest.author if busiest else ""
+    return distances_from(authorship, "pubkey", "author", author)

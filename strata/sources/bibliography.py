@@ -26,37 +26,38 @@ RECORD_COLUMNS = ["rec_pos", "rec_key", "kind", "author", "title", "journal", "b
 
 
 def _papers(records: DataFrame, kind: str, venue: str, keep_position: bool = False,
-            fields: Sequence[str] | None = None) -> DataFrame:
+            fields: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """First record per key of one kind, with decoded last title, venue and year.
 
     Only the last element of each wanted list travels through the shuffle,
     and only the winning record of each key is decoded. ``fields`` limits
     the output to some of title, venue and year (a question that needs only
     years then never shuffles titles). ``keep_position`` keeps the winner's
-    ``rec_pos``, for merging with records that arrive later.
+    ``rec_pos``, for merging with records that arrive later; ``keep`` names
+    further record columns to hand on as they are.
     """
     fields = list(fields) if fields is not None else ["title", venue, "year"]
     raw = (records.where(F.col("kind") == kind)
            .select(F.col("rec_key").alias("pubkey"), "rec_pos",
-                   *[last_element(F.col(f)).alias(f) for f in fields]))
+                   *[last_element(F.col(f)).alias(f) for f in fields], *keep))
     first = first_per_key(raw, ["pubkey"], "rec_pos")
     cleaned = {f: clean_xml_text(F.col(f)).alias(f) for f in fields}
     if "year" in cleaned:
         cleaned["year"] = whole_number(clean_xml_text(F.col("year"))).alias("year")
     return first.select("pubkey", *(["rec_pos"] if keep_position else []),
-                        *[cleaned[f] for f in fields])
+                        *[cleaned[f] for f in fields], *keep)
 
 
 def shred_articles(records: DataFrame, keep_position: bool = False,
-                   fields: Sequence[str] | None = None) -> DataFrame:
+                   fields: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """article(pubkey, title, journal, year): the first record of each article key."""
-    return _papers(records, "article", "journal", keep_position, fields)
+    return _papers(records, "article", "journal", keep_position, fields, keep)
 
 
 def shred_inproceedings(records: DataFrame, keep_position: bool = False,
-                        fields: Sequence[str] | None = None) -> DataFrame:
+                        fields: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """inproceedings(pubkey, title, booktitle, year): the first record of each key."""
-    return _papers(records, "inproceedings", "booktitle", keep_position, fields)
+    return _papers(records, "inproceedings", "booktitle", keep_position, fields, keep)
 
 
 def shred_authorship(records: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ No step needs the whole dump in one task: a group is one record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,14 @@ def _element_texts(body: Column, element: str) -> Column:
         body, F.lit(rf"(?s)<{element}(?:\s[^<>]*)?(?:/>|(?<!/)>(.*?)</{element}>)"), 1)
 
 
+def _attribute(tag: Column, name: str) -> Column:
+    """The decoded value of a tag's attribute, in double or single quotes; NULL without it."""
+    double = F.regexp_extract(tag, rf"""\b{name}\s*=\s*"([^"]*)\"""", 1)
+    single = F.regexp_extract(tag, rf"""\b{name}\s*=\s*'([^']*)'""", 1)
+    present = tag.rlike(rf"""\b{name}\s*=\s*(?:"[^"]*"|'[^']*')""")
+    return decode_references(F.when(present, F.when(double != "", double).otherwise(single)))
+
+
 def dump_segments(lines: DataFrame, width: int | None = None) -> DataFrame:
     """(line_no, pos, record, text): pieces of each line with the record they belong to.
 
@@ -68,11 +78,12 @@ def dump_segments(lines: DataFrame, width: int | None = None) -> DataFrame:
 
 
 def records_from_segments(segments: DataFrame) -> DataFrame:
-    """Every record of any kind: (start_line, idx, kind, rec_key, closed, body).
+    """Every record of any kind: (start_line, idx, kind, rec_key, mdate, closed, body, rest).
 
     ``idx`` numbers the records opened on the same line; ``closed`` tells
     whether the record's closing tag was found; ``body`` is the text between
-    the opening tag and the closing tag. ``rec_key`` is NULL if the tag has no key.
+    the opening tag and the closing tag, ``rest`` the text from there to the next record.
+    ``rec_key`` is NULL if the tag has no key or a blank one.
     """
     segments = segments.where(F.col("record").isNotNull())
     grouped = (segments.groupBy("record")
@@ -81,17 +92,17 @@ def records_from_segments(segments: DataFrame) -> DataFrame:
                          F.col("record.idx").alias("idx"),
                          F.array_join(F.transform("segs", lambda s: s["text"]), "\n").alias("text"))
     open_tag = F.regexp_extract("text", r"^(<[^<>]*>)", 1)
-    double_quoted = F.regexp_extract(open_tag, r"""\bkey\s*=\s*"([^"]*)\"""", 1)
-    single_quoted = F.regexp_extract(open_tag, r"""\bkey\s*=\s*'([^']*)'""", 1)
-    key = F.when(open_tag.rlike(KEY), F.when(double_quoted != "", double_quoted).otherwise(single_quoted))
+    key = _attribute(open_tag, "key")
     rec = (rec.withColumn("kind", F.regexp_extract("text", r"^<([A-Za-z]+)", 1))
-           .withColumn("rec_key", decode_references(key))
+           .withColumn("rec_key", F.when(F.trim(key) != "", key))
+           .withColumn("mdate", _attribute(open_tag, "mdate"))
            .withColumn("_open_len", F.length(open_tag))
            .withColumn("_close", F.expr("locate(concat('</', kind, '>'), text)")))
     body = F.expr("substring(text, _open_len + 1, _close - _open_len - 1)")
     return (rec.withColumn("closed", F.col("_close") > 0)
             .withColumn("body", F.when(F.col("closed"), body))
-            .select("start_line", "idx", "kind", "rec_key", "closed", "body"))
+            .withColumn("rest", F.when(F.col("closed"), F.expr("substring(text, _close + length(kind) + 3)")))
+            .select("start_line", "idx", "kind", "rec_key", "mdate", "closed", "body", "rest"))
 
 
 def dump_records(lines: DataFrame, width: int | None = None) -> DataFrame:
@@ -99,8 +110,11 @@ def dump_records(lines: DataFrame, width: int | None = None) -> DataFrame:
     return records_from_segments(dump_segments(lines, width))
 
 
-def papers_from_records(records: DataFrame) -> DataFrame:
-    """Articles and conference papers with decoded fields, from :func:`dump_records` rows."""
+def papers_from_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Articles and conference papers with decoded fields, from :func:`dump_records` rows.
+
+    ``keep`` names further record columns to hand on, such as ``idx`` and ``mdate``.
+    """
     rec = records.where(F.col("kind").isin(*PAPER_KINDS) & F.col("closed") & F.col("rec_key").isNotNull())
     body = F.col("body")
     venue = F.when(F.col("kind") == "article", F.try_element_at(_element_texts(body, "journal"), F.lit(-1))) \
@@ -111,7 +125,7 @@ def papers_from_records(records: DataFrame) -> DataFrame:
         clean_xml_text(F.try_element_at(_element_texts(body, "title"), F.lit(-1))).alias("title"),
         clean_xml_text(venue).alias("venue"),
         whole_number(clean_xml_text(F.try_element_at(_element_texts(body, "year"), F.lit(-1))))
-        .alias("year"))
+        .alias("year"), *keep)
 
 
 def parse_dump_records(lines: DataFrame, width: int | None = None) -> DataFrame:
@@ -132,19 +146,21 @@ def problems_from(records: DataFrame, segments: DataFrame) -> DataFrame:
     bad = records.select(
         "start_line", "kind", "rec_key",
         F.when(~F.col("closed"), F.lit("no closing tag"))
-        .when(F.coalesce("rec_key", F.lit("")) == "", F.lit("no key")).alias("problem"))
+        .when(F.col("rec_key").isNull(), F.lit("no key")).alias("problem"))
+    between = (records.where(F.col("rest").rlike(r"\S"))
+               .select("start_line", "kind", "rec_key", F.lit("text after the record").alias("problem")))
     orphans = (segments.where(F.col("record").isNull() & (F.trim("text") != ""))
                .select(F.col("line_no").alias("start_line"), F.lit(None).cast("string").alias("kind"),
                        F.lit(None).cast("string").alias("rec_key"),
                        F.lit("text before the first record").alias("problem")))
-    return bad.where(F.col("problem").isNotNull()).unionByName(orphans)
+    return bad.where(F.col("problem").isNotNull()).unionByName(between).unionByName(orphans)
 
 
 def dump_problems(lines: DataFrame, width: int | None = None) -> DataFrame:
     """(start_line, kind, rec_key, problem) for records that cannot be parsed.
 
     Problems: a record whose closing tag is missing, a record without a key,
-    and non-blank text before the first record of the dump.
+    and non-blank text before, between or after the records of the dump.
     """
     segments = dump_segments(lines, width)
     return problems_from(records_from_segments(segments), segments)

@@ -98,9 +98,16 @@ LINK_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# One <book> element of an XML catalogue per row.
+BOOK_CATALOG = T.StructType([
+    T.StructField("book_no", T.LongType()),
+    T.StructField("element", T.StringType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "pub_records": PUB_RECORDS,
     "dump_lines": DUMP_LINES,
+    "book_catalog": BOOK_CATALOG,
     "viewers": VIEWERS,
     "films": FILMS,
     "film_ratings": FILM_RATINGS,

@@ -14,6 +14,7 @@ from strata.plans.append import append_batch, rows_added_by_batch
 from strata.plans.dump_sql import BIBLIOGRAPHY_QUALITY_REPORT_SQL
 from strata.plans.load import load_bibliography
 from strata.plans.quality import quality_report, record_defects
+from strata.sinks.tables import current_table
 from strata.sources.bibliography import shred_articles, shred_authorship, shred_inproceedings
 from strata.sources.dump import dump_problems, parse_dump_records
 from strata.sources.tables import read_table
@@ -134,7 +135,7 @@ def test_append_adds_only_new_rows_once(spark, sf001, scratch):
     assert first
     second = append_batch(spark, tables, batch).collect()
     assert second == []
-    article = spark.read.parquet(f"{tables}/article")
+    article = current_table(spark, tables, "article")
     assert article.count() == article.select("pubkey").distinct().count()
     expected_new = {r.pubkey for r in first if r.table_name == "article"}
     old = {r.pubkey for r in shred_articles(records).collect()}
@@ -185,10 +186,11 @@ def test_whole_load_reruns_without_duplicates(spark, sf0001, scratch):
     out = f"{scratch}/load"
     first = {r.table_name: r.cnt for r in load_bibliography(spark, records, out).collect()}
     again = {r.table_name: r.cnt for r in
-             load_bibliography(spark, records, out, mode="overwrite").collect()}
+             load_bibliography(spark, records, out).collect()}
     assert first == again
     assert first["authorship"] == shred_authorship(records).count()
     assert first["inproceedings"] == shred_inproceedings(records).count()
+    assert current_table(spark, out, "authorship").count() == first["authorship"]
 
 
 def test_parse_job_writes_quarantine(spark, sf0001):

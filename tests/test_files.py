@@ -49,7 +49,7 @@ def test_catalogue_shares_one_id_counter(spark, scratch):
     books = sorted((r.id, r.isbn, r.title, r.author) for r in cat.books.collect())
     assert books == [(1, "k-7", "Tide Tables for Gardeners", None), (2, "k-8", "A Short History of Buttons", 3),
                      (4, "k-9", "Maps of Nowhere", 5)]
-    assert sorted(tuple(r) for r in cat.authors.collect()) == [(3, "Ilka", "Morn"), (5, "Teo", "Quist")]
+    assert sorted(tuple(r) for r in cat.authors.collect()) == [(3, "Ilka", "Morn", 2), (5, "Teo", "Quist", 4)]
     assert sorted(tuple(r) for r in cat.comments.collect()) == [
         (2, 5, "Fastened my evening."), (4, 1, "I got lost."), (4, 3, "Fine paper.")]
 
