@@ -90,20 +90,17 @@ def frequent_lines(docs: DataFrame, min_documents: int = 10, share: float = 0.1,
     """For each host, the hashes of lines that are in too many of its documents.
 
     A line is above the limits if it is in at least ``min_documents`` documents
-    and in more than ``share`` of the host's documents. Copies of a document
-    count once: for each line, documents are told apart by the smallest hash among
-    their other lines, which near copies mostly have in common too. A host has at most
+    and in more than ``share`` of the host's documents. Documents with the same text
+    count once; any others count each, however many lines they share. A host has at most
     mean lines per document / ``share`` such lines. A null host is the host ''.
     """
     whole = F.lit(None).cast("bigint")  # stands for the document itself, to count the host's documents
     seen = reliable_checkpoint(
         docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                    F.sort_array(F.array_distinct(F.array_compact(line_hashes(F.col(text))))).alias("lines"))
-        .select("host", F.get("lines", F.lit(0)).alias("lowest"), F.get("lines", F.lit(1)).alias("second"),
-                F.explode(F.when(F.size("lines") > 0, F.concat("lines", F.array(whole)))).alias("line"))
-        .withColumn("document", F.when(F.col("line").isNull(), F.xxhash64("lowest", "second"))
-                    .when(F.col("line") == F.col("lowest"), F.col("second")).otherwise(F.col("lowest")))
-        .groupBy("host", "line", "document").agg(F.lit(1).alias("one"))
+                    F.xxhash64(text).alias("document"),
+                    F.array_distinct(F.array_compact(line_hashes(F.col(text)))).alias("lines"))
+        .where(F.size("lines") > 0).distinct()
+        .select("host", F.explode(F.concat("lines", F.array(whole))).alias("line"))
         .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents))
     totals = seen.where("line IS NULL").select("host", F.col("n").alias("documents"))
     return (seen.where("line IS NOT NULL").join(totals, "host").where(F.col("n") > share * F.col("documents"))

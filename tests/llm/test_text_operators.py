@@ -117,6 +117,15 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert not got[100].rules.kept
 
 
+def test_template_lines_are_removed_where_pages_have_little_else(spark):
+    letters = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    template = "\n".join(f"menu entry {letters(k)}" for k in range(10))
+    rows = [(i, f"{template}\nown {letters(i)}", "h") for i in range(200)]
+    got = line_rules.apply_line_rules(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {(r.clean_text, r.rules.removed_words, r.rules.kept) for r in got} == {
+        (f"own {letters(i)}", 30, False) for i in range(200)}
+
+
 def test_quality_is_learned(spark):
     texts = [(i, " ".join(f"w{(i * k) % 50}" + ("&&&" if i % 3 == 0 else "") for k in range(1, 40))) for i in range(300)]
     docs = spark.createDataFrame([*texts, (900, None), (901, "")], "doc_id bigint, text string")
