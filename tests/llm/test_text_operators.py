@@ -172,11 +172,20 @@ def test_texts_like_the_target_score_lower(spark):
     assert (got[900].n_tokens, got[900].difference) == (0, None)
 
 
-def test_raking_meets_all_margins():
-    tokens = np.array([[90.0, 10.0], [30.0, 70.0]])
-    fitted = tokens * mixing.rake(tokens, [np.array([0.5, 0.5]), np.array([0.4, 0.6])])
-    assert fitted.sum(axis=1) / fitted.sum() == pytest.approx([0.5, 0.5])
-    assert fitted.sum(axis=0) / fitted.sum() == pytest.approx([0.4, 0.6])
+def test_mix_meets_the_targets_of_every_category(spark):
+    """Also those of the smallest of many sources."""
+    rows = [(f"s{i}", f"l{j}", f"t{k}", 1000 // (i + 1) + 50 * j + 10 * ((i + j + k) % 3) + 5)
+            for i in range(150) for j in range(2) for k in range(2)]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, n_tokens bigint")
+    chances = {r[:3]: r.chance for r in mixing.mix_chances(cells, "source", "lang", "topic").collect()}
+    for column in range(3):
+        have, drawn = Counter(), Counter()
+        for r in rows:
+            have[r[column]] += r[3]
+            drawn[r[column]] += r[3] * chances[r[:3]]
+        flat = {k: n ** 0.7 for k, n in have.items()}
+        assert {k: n / sum(drawn.values()) for k, n in drawn.items()} == pytest.approx(
+            {k: n / sum(flat.values()) for k, n in flat.items()})
 
 
 def test_mix_keeps_rows_and_draws_by_id(docs):
