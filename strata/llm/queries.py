@@ -99,17 +99,15 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         "size": F.octet_length, "digest": lambda payload: F.sha2(payload, 256)}))
 
 
-def target_likeness(spark: SparkSession, data_dir: str, max_target: int = 20_000) -> DataFrame:
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss difference of every document between good labelled documents and the whole corpus.
 
-    The target set holds at most ``max_target`` documents labelled as good and
-    not toxic, chosen by a hash of their ids.
+    The target set holds all documents labelled as good and not toxic.
     """
     docs = read(spark, data_dir, "documents")
     good = (read(spark, data_dir, "labels").where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL")
-            .select(F.col("doc_id").alias("good_id")).distinct().orderBy(F.xxhash64("good_id"), "good_id")
-            .limit(max_target))
-    marked = docs.join(F.broadcast(good), docs["doc_id"] == good["good_id"], "left")
+            .select(F.col("doc_id").alias("good_id")).distinct())
+    marked = docs.join(good, docs["doc_id"] == good["good_id"], "left")
     models = lm_scoring.train_models(marked, F.col("good_id").isNotNull())
     return docs.select("doc_id", lm_scoring.loss_difference(docs, models).alias("x")).select("doc_id", "x.*")
 

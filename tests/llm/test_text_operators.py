@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from strata.llm import bpe, language, line_rules, lm_scoring, mixing, packed_ids, quality, simhash
+from strata.llm import bpe, language, line_rules, lm_scoring, mixing, packed_ids, quality, queries, simhash
 
 LONG = " ".join(f"word{i % 700} and, more" for i in range(9000))
 TEXTS = [None, "", " \t\n", "One two", "One two", "Don't STOP now, 12 cafés!", "aaa aaaa aaaaa ΑΣ ß İx 你好  x",
@@ -172,6 +172,14 @@ def test_texts_like_the_target_score_lower(spark):
     assert (got[900].n_tokens, got[900].difference) == (0, None)
 
 
+def test_all_good_documents_count_for_the_target(spark, scratch):
+    ids = spark.range(21_000).withColumnRenamed("id", "doc_id")
+    ids.selectExpr("doc_id", "'red green blue' AS text").write.parquet(f"{scratch}/documents.parquet")
+    ids.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{scratch}/labels.parquet")
+    scores = queries.target_likeness(spark, scratch).agg({"difference": "min"}).first()
+    assert scores[0] == pytest.approx(0, abs=1e-9)  # the target is the whole corpus
+
+
 def test_mix_meets_the_targets_of_every_category(spark):
     """Also those of the smallest of many sources."""
     rows = [(f"s{i}", f"l{j}", f"t{k}", 1000 // (i + 1) + 50 * j + 10 * ((i + j + k) % 3) + 5)
