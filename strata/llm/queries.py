@@ -13,12 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (bpe, language, line_rules, lm_scoring, mixing, packed_ids, posting_lists, quality,
-                        simhash, warc)
+from strata.llm import (bpe, fill_middle, language, line_rules, lm_scoring, mixing, packed_ids, packing,
+                        posting_lists, quality, ranked_search, simhash, warc)
 from strata.session import new_run_dir
 from strata.sources.tables import table_path
 
 WORD_BPE = "word_bpe_49k.json"
+BYTE_BPE = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,3 +117,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance to be drawn into the mix, and whether it was."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     return mixing.mix_documents(docs).drop("text")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best, by the words they share."""
+    return ranked_search.search_texts(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=50)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in training sequences of 2048 tokens."""
+    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE), size=2048, end_id=0,
+                                  fields="ids_crc32 bigint", give=packing.checksum)
+
+
+def middle_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, and restored again, as digests."""
+    made = fill_middle.fill_middle(fields="output_sha256 string, restored_sha256 string", give=fill_middle.digests)
+    return read(spark, data_dir, "documents").select("doc_id", made.alias("x")).select("doc_id", "x.*")
