@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.lineage import reliable_checkpoint
-from strata.plans import refresh
+from strata.plans import history, refresh
 from strata.plans.append import append_batch
 from strata.plans.load import load_bibliography
 from strata.session import new_run_dir
@@ -51,3 +51,12 @@ def refresh_bibliography(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.load_dated_bibliography(spark, read_table(spark, data_dir, "pub_records"), out_dir)
     records = dump.dump_records(read_table(spark, data_dir, "dump_lines"))
     return refresh.refresh_bibliography(spark, out_dir, dump.papers_from_records(records, keep=["idx", "mdate"]))
+
+
+def paper_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each paper in pub_records and the newer dump, with the time it was valid."""
+    out_dir = new_run_dir(spark, "paper-history")
+    history.start_history(spark, history.stored_observations(read_table(spark, data_dir, "pub_records")), out_dir)
+    papers = dump.papers_from_records(dump.dump_records(read_table(spark, data_dir, "dump_lines")), keep=["idx", "mdate"])
+    history.extend_history(spark, history.dump_observations(papers), out_dir)
+    return history.history_tables(spark, out_dir).read("history")

@@ -1,9 +1,9 @@
 """Bring stored bibliography tables up to date with a newer dump.
 
 The tables keep the modification date of each paper's record, and authors are stored with the
-kind of paper, because an article and a conference paper may share a key:
-``article(pubkey, title, journal, year, mdate)``, ``inproceedings(pubkey, title, booktitle, year,
-mdate)`` and ``authorship(kind, pubkey, author)``.
+kind of paper, because an article and a conference paper may share a key. All three are stored
+in buckets of paper keys (:mod:`strata.sinks.buckets`), so a refresh reads and writes only the
+buckets that hold papers of the dump.
 """
 
 from __future__ import annotations
@@ -12,21 +12,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.lineage import reliable_checkpoint
-from strata.sinks.tables import current_table, publish_tables
+from strata.sinks.buckets import BucketedTables, buckets_for
 from strata.sources.bibliography import PAPER_KINDS, shred_articles, shred_authorship, shred_inproceedings
 
 VENUES = {"article": "journal", "inproceedings": "booktitle"}
+TABLES = {
+    "article": "pubkey string, title string, journal string, year int, mdate string",
+    "inproceedings": "pubkey string, title string, booktitle string, year int, mdate string",
+    "authorship": "kind string, pubkey string, author string",
+}
 
 
-def load_dated_bibliography(spark: SparkSession, records: DataFrame, out_dir: str) -> None:
-    """Publish the tables of ``records``, ready for later refreshes."""
+def dated_tables(spark: SparkSession, out_dir: str) -> BucketedTables:
+    """The stored tables under ``out_dir``."""
+    return BucketedTables(spark, out_dir, TABLES, key="pubkey")
+
+
+def load_dated_bibliography(spark: SparkSession, records: DataFrame, out_dir: str, buckets: int | None = None) -> None:
+    """Store the tables of ``records``, ready for later refreshes."""
     authors = [shred_authorship(records.where(F.col("kind") == k)).select(F.lit(k).alias("kind"), "pubkey", "author")
                for k in PAPER_KINDS]
-    publish_tables(spark, out_dir, {
+    dated_tables(spark, out_dir).create({
         "article": shred_articles(records, keep=["mdate"]),
         "inproceedings": shred_inproceedings(records, keep=["mdate"]),
         "authorship": authors[0].unionByName(authors[1]),
-    })
+    }, buckets or buckets_for(records.count()))
 
 
 def _date(column: str) -> Column:
@@ -40,7 +50,7 @@ def changed_papers(stored: DataFrame, batch: DataFrame) -> DataFrame:
     ``stored`` has (kind, pubkey, mdate), and ``batch`` parsed dump records with ``idx`` and
     ``mdate``. Of several batch records of a paper, the one modified last counts, then the one
     further down. Returns (table_name, pubkey, action, title, venue, year, authors, mdate), where
-    ``action`` is 'added' or 'replaced' and ``authors`` are distinct and sorted.
+    action is 'added' or 'replaced'.
     """
     latest = (batch.groupBy(F.col("kind").alias("table_name"), F.col("rec_key").alias("pubkey"))
               .agg(F.max_by(F.struct("title", "venue", "year", "authors", "mdate"),
@@ -58,20 +68,24 @@ def changed_papers(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def refresh_bibliography(spark: SparkSession, out_dir: str, batch: DataFrame) -> DataFrame:
     """Apply a newer dump's records to the tables under ``out_dir``; return the changed papers.
 
-    Changed papers replace the stored row and its authors as a whole. The new tables are
-    published together, so that a refresh which fails changes nothing, and a repeated one finds
-    nothing newer.
+    Changed papers replace the stored row and its authors as a whole. Dates are looked up only in
+    the buckets of the dump's papers, and only buckets with a changed paper are written again, all
+    three tables at the same moment. A repeated refresh finds nothing newer and writes nothing.
     """
-    tables = {name: current_table(spark, out_dir, name) for name in (*VENUES, "authorship")}
-    stored = [tables[k].select(F.lit(k).alias("kind"), "pubkey", "mdate") for k in VENUES]
+    tables = dated_tables(spark, out_dir)
+    batch = reliable_checkpoint(batch)
+    near = tables.touched(batch.select(F.col("rec_key").alias("pubkey")))
+    stored = [tables.read(k, near).select(F.lit(k).alias("kind"), "pubkey", "mdate") for k in VENUES]
     changed = reliable_checkpoint(changed_papers(stored[0].unionByName(stored[1]), batch))
-    new = {}
-    for kind, venue in VENUES.items():
-        rows = changed.where(F.col("table_name") == kind)
-        new[kind] = tables[kind].join(rows.select("pubkey"), "pubkey", "left_anti").unionByName(
-            rows.select("pubkey", "title", F.col("venue").alias(venue), "year", "mdate"))
-    keys = changed.select(F.col("table_name").alias("kind"), "pubkey")
-    new["authorship"] = tables["authorship"].join(keys, ["kind", "pubkey"], "left_anti").unionByName(
-        changed.select(F.col("table_name").alias("kind"), "pubkey", F.explode("authors").alias("author")))
-    publish_tables(spark, out_dir, new)
+    touched = tables.touched(changed)
+    if touched:
+        new = {}
+        for kind, venue in VENUES.items():
+            rows = changed.where(F.col("table_name") == kind)
+            new[kind] = tables.read(kind, touched).join(rows.select("pubkey"), "pubkey", "left_anti").unionByName(
+                rows.select("pubkey", "title", F.col("venue").alias(venue), "year", "mdate"))
+        keys = changed.select(F.col("table_name").alias("kind"), "pubkey")
+        new["authorship"] = tables.read("authorship", touched).join(keys, ["kind", "pubkey"], "left_anti").unionByName(
+            changed.select(F.col("table_name").alias("kind"), "pubkey", F.explode("authors").alias("author")))
+        tables.replace(new, touched)
     return changed.drop("mdate")

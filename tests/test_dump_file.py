@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from strata.plans.dump_load import load_dump_file, stored_rows
-from strata.plans.refresh import load_dated_bibliography, refresh_bibliography
+from strata.plans import history
+from strata.plans.refresh import dated_tables, load_dated_bibliography, refresh_bibliography
 from strata.sinks.tables import current_table
 
 # Made up for the test, with deliberate damage: text between records, a missing closing tag and
@@ -69,13 +70,56 @@ def test_refresh_replaces_only_older_papers(spark, scratch):
         ("n", "inproceedings", 11, 1, None, [], "First", "ICDE", 2003),
         ("n", "inproceedings", 11, 2, None, [], "Second", "ICDE", 2004)], BATCH)
     out = f"{scratch}/tables"
-    load_dated_bibliography(spark, records, out)
+    load_dated_bibliography(spark, records, out, buckets=7)
+    tables = dated_tables(spark, out)
+    before = tables.versions()[0]
     got = {tuple(tuple(x) if isinstance(x, list) else x for x in r)
            for r in refresh_bibliography(spark, out, batch).collect()}
     assert got == {("article", "k", "replaced", "Newer", None, None, ("Bob", "Eve")),
                    ("inproceedings", "n", "added", "Second", "ICDE", 2004, ())}
-    assert {(r.pubkey, r.title, r.mdate) for r in current_table(spark, out, "article").collect()} == {
+    assert {(r.pubkey, r.title, r.mdate) for r in tables.read("article").collect()} == {
         ("k", "Newer", "2012-01-01"), ("m", "Stays", "2015-01-01")}
-    assert {tuple(r) for r in current_table(spark, out, "authorship").collect()} == {
+    assert {tuple(r) for r in tables.read("authorship").collect()} == {
         ("article", "k", "Bob"), ("article", "k", "Eve"), ("inproceedings", "k", "Cid"), ("article", "m", "Dee")}
     assert refresh_bibliography(spark, out, batch).count() == 0
+    after = tables.versions()[0]
+    written = {b for b in after if after[b] != before[b]}
+    assert written == set(tables.touched(spark.createDataFrame([("k",), ("n",)], "pubkey string"))) != set(before)
+
+
+def test_a_replaced_paper_can_lose_the_last_authors_of_its_bucket(spark, scratch):
+    records = spark.createDataFrame([(1, "k", "article", "2010-01-01", ["Ann"], ["Old"], ["J"], None, ["2000"])], RECORDS)
+    batch = spark.createDataFrame([("k", "article", 5, 1, "2012-01-01", [], "New", None, None)], BATCH)
+    load_dated_bibliography(spark, records, f"{scratch}/t")
+    assert refresh_bibliography(spark, f"{scratch}/t", batch).count() == 1
+    assert dated_tables(spark, f"{scratch}/t").read("authorship").count() == 0
+    assert refresh_bibliography(spark, f"{scratch}/t", batch.limit(0)).count() == 0
+
+
+def test_history_puts_late_versions_in_their_place(spark, scratch):
+    records = spark.createDataFrame([
+        (1, "k", "article", "2010", ["Bob", "Ann", "Ann", ""], ["A &amp; B"], ["J"], None, ["2000"]),
+        (2, "k", "article", "2014", ["Ann", "Bob"], ["A & B"], ["J"], None, ["2000"]),
+        (3, "k", "article", "2014", ["Eve"], ["A later record of that day"], ["J"], None, ["2000"]),
+        (4, "k", "inproceedings", "2011", None, ["Talk"], ["not this"], ["V"], ["x"])], RECORDS)
+    out = f"{scratch}/h"
+    history.start_history(spark, history.stored_observations(records), out, buckets=5)
+    rows = lambda: {(r.table_name, r.pubkey, r.valid_from, r.valid_to, r.title, r.venue, r.year, tuple(r.authors))
+                    for r in history.history_tables(spark, out).read("history").collect()}
+    talk = ("inproceedings", "k", "2011", None, "Talk", "V", None, ())
+    assert rows() == {talk, ("article", "k", "2010", None, "A & B", "J", 2000, ("Ann", "Bob"))}
+    batch = history.dump_observations(spark.createDataFrame([
+        ("k", "article", 5, 1, "2012", ["Ann"], "Between", "J", 2000),
+        ("k", "article", 6, 1, "2012", ["Ann"], "Second of its day", "J", 2000),
+        ("k", "article", 7, 1, "2010", ["Ann"], "Stored before", "J", 2000),
+        ("k", "article", 8, 1, None, [], "Undated", None, None),
+        ("new", "article", 9, 1, None, [], "Undated", None, None)], BATCH))
+    assert history.extend_history(spark, batch, out)
+    expected = {talk, ("article", "new", None, None, "Undated", None, None, ()),
+                ("article", "k", None, "2010", "Undated", None, None, ()),
+                ("article", "k", "2010", "2012", "A & B", "J", 2000, ("Ann", "Bob")),
+                ("article", "k", "2012", "2014", "Between", "J", 2000, ("Ann",)),
+                ("article", "k", "2014", None, "A & B", "J", 2000, ("Ann", "Bob"))}
+    assert rows() == expected
+    assert history.extend_history(spark, batch, out) == []
+    assert rows() == expected
