@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from strata.plans import bibliography as B
 from strata.plans.load import load_bibliography as _load
+from strata.plans.titles import all_papers, search_titles, write_title_index
+from strata.plans.titles import duplicate_papers as _duplicate_papers
 from strata.session import new_run_dir
 from strata.sinks.tables import write_table
 from strata.sources.bibliography import (
@@ -183,3 +185,19 @@ def overall_team_size_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coauthor_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.coauthor_distances(shred_authorship(read_table(spark, data_dir, "pub_records")))
+
+
+def _titled_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = read_table(spark, data_dir, "pub_records")
+    return all_papers(shred_articles(records, fields=["title"]), shred_inproceedings(records, fields=["title"]))
+
+
+def search_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the word index of all titles, then answer the default searches from it."""
+    index_dir = new_run_dir(spark, "title-index")
+    write_title_index(spark, _titled_papers(spark, data_dir), index_dir)
+    return search_titles(spark, index_dir)
+
+
+def duplicate_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _duplicate_papers(_titled_papers(spark, data_dir))

@@ -84,3 +84,7 @@ def pagerank_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacency lines that give no edges because they do not parse, with the reason."""
     return rejected_lines(read_table(spark, data_dir, "link_lines"))
+
+
+def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.link_components(_edges(spark, data_dir))

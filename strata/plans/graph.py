@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.lineage import reliable_checkpoint
+from strata.operators.strong_components import strong_components
 
 
 def link_counts(edges: DataFrame) -> DataFrame:
@@ -116,3 +117,14 @@ def top_pages(titles: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame:
     """(id, title, rank): the ``k`` highest-ranked titled pages, ties by smaller id."""
     return (ranks.join(titles, "id").select("id", "title", "rank")
             .orderBy(F.col("rank").desc(), F.col("id").asc()).limit(k))
+
+
+def link_components(edges: DataFrame) -> DataFrame:
+    """(id, component, pages): groups of pages in which links lead from every page to every other.
+
+    ``component`` is the group's smallest page id, and ``pages`` its size. Sizes are counted by group
+    before they are joined, so one group may hold most of the pages.
+    """
+    parts = reliable_checkpoint(strong_components(edges))
+    sizes = parts.groupBy("component").agg(F.count(F.lit(1)).alias("pages"))
+    return parts.join(sizes, "component").select("id", "component", "pages")
