@@ -201,3 +201,18 @@ def search_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _duplicate_papers(_titled_papers(spark, data_dir))
+
+
+def author_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.author_cores(shred_authorship(read_table(spark, data_dir, "pub_records")))
+
+
+def authors_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one author summary per year, and answer every span of years from the written summaries."""
+    tables = bibliography_tables(spark, data_dir, tagged=False, slim=True)
+    return B.authors_by_span(_stored(spark, B.yearly_author_summaries(*tables), "yearly_authors"))
+
+
+def team_size_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = bibliography_tables(spark, data_dir, slim=True)
+    return B.team_size_breaks(t.inproceedings, t.authorship)

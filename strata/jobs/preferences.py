@@ -51,3 +51,11 @@ def only_suitable_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def every_suitable_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.every_suitable_bar(*_all(spark, data_dir))
+
+
+def unbeaten_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.unbeaten_bars(read_table(spark, data_dir, "serves"))
+
+
+def drinkers_covering_others(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.drinkers_covering_others(read_table(spark, data_dir, "frequents"))

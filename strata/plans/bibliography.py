@@ -10,15 +10,18 @@ year. A "known" area is any area other than ``UNKNOWN``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import decade
 from strata.operators import cooccurrence
+from strata.operators.cores import core_numbers
 from strata.operators.distances import distances_from
+from strata.operators.lineage import reliable_checkpoint
 from strata.operators.regression import least_squares_slope
+from strata.operators.segments import segment_lines
 
 UNKNOWN = "UNKNOWN"
 
@@ -85,12 +88,12 @@ def _pair_rows(authors: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _conference_cells(inproceedings: DataFrame, since: int | None, known_only: bool,
-                      since_on: str = "year") -> DataFrame:
-    """(pubkey, area, decade) of dated conference papers."""
+                      since_on: str = "year", period: Callable[[Column], Column] = decade) -> DataFrame:
+    """(pubkey, area, decade) of dated conference papers; ``period`` may give other spans than decades."""
     c = inproceedings.where(F.col("year").isNotNull())
     if known_only:
         c = c.where(F.col("area") != UNKNOWN)
-    c = c.select("pubkey", "area", "year", decade(F.col("year")).alias("decade"))
+    c = c.select("pubkey", "area", "year", period(F.col("year")).alias("decade"))
     if since is not None:
         c = c.where(F.col(since_on) >= since)
     return c.drop("year")
@@ -314,14 +317,14 @@ def avg_collaborators_with_unknown(article: DataFrame, inproceedings: DataFrame,
 # ---------------------------------------------------------------- team size
 
 def _cell_counts(inproceedings: DataFrame, authorship: DataFrame, since: int | None,
-                 known_only: bool) -> DataFrame:
+                 known_only: bool, period: Callable[[Column], Column] = decade) -> DataFrame:
     """(area, decade, a, p): authorship rows and papers per conference cell.
 
     Authorship is counted per paper before the join, so the join is one row
     per paper. Authorless papers count in p. Cells with a = 0 are dropped.
     """
     per_paper = authorship.groupBy("pubkey").agg(F.count(F.lit(1)).alias("n"))
-    cells = _conference_cells(inproceedings, since, known_only)
+    cells = _conference_cells(inproceedings, since, known_only, period=period)
     return (cells.join(per_paper, "pubkey", "left")
             .groupBy("area", "decade")
             .agg(F.sum(F.coalesce(F.col("n"), F.lit(0))).alias("a"),
@@ -380,3 +383,57 @@ def coauthor_distances(authorship: DataFrame, author: str | None = None) -> Data
                    .orderBy(F.desc("n"), "author").first())
         author = busiest.author if busiest else ""
     return distances_from(authorship, "pubkey", "author", author)
+
+
+# ---------------------------------------------------------------- groups and spans
+
+def author_cores(authorship: DataFrame) -> DataFrame:
+    """(author, core): the largest k such that the author is in a group where all have k co-authors in the group.
+
+    Authors take part as numbers, which keeps the many rounds over all pairs small.
+    """
+    names = reliable_checkpoint(authorship.select("author").distinct().withColumn("a", F.monotonically_increasing_id()))
+    members = authorship.join(names, "author").select("pubkey", "a")
+    pairs = (members.join(members.select("pubkey", F.col("a").alias("b")), "pubkey").where("a <> b")
+             .select("a", "b").distinct())
+    return (names.join(core_numbers(pairs), "a", "left")
+            .select("author", F.coalesce("core", F.lit(0)).alias("core")))
+
+
+def yearly_author_summaries(article: DataFrame, inproceedings: DataFrame, authorship: DataFrame,
+                            precision: int = 14) -> DataFrame:
+    """(year, authors): for each year with papers, a sketch of their distinct authors.
+
+    Sketches take about 2^precision bytes each, whatever the number of papers. Their typical error is
+    0.7 % at the default precision.
+    """
+    years = _papers(article, inproceedings).where(F.col("year").isNotNull()).select("pubkey", "year").distinct()
+    return (years.join(authorship, "pubkey").groupBy("year")
+            .agg(F.hll_sketch_agg("author", F.lit(precision)).alias("authors")))
+
+
+def authors_by_span(summaries: DataFrame) -> DataFrame:
+    """(from_year, to_year, est_authors): distinct authors in every span of years, from yearly summaries alone.
+
+    Each summary goes to the spans that cover its year. Spans start and end in years that have a summary, so
+    there are at most as many as pairs of years.
+    """
+    years = summaries.agg(F.array_sort(F.collect_set("year")).alias("years"))
+    spans = (years.select("years", F.explode("years").alias("from_year"))
+             .select("years", "from_year", F.explode(F.filter("years", lambda y: y >= F.col("from_year"))).alias("to_year"))
+             .select("from_year", "to_year", F.explode(
+                 F.filter("years", lambda y: y.between(F.col("from_year"), F.col("to_year")))).alias("year")))
+    return (spans.join(summaries, "year").groupBy("from_year", "to_year")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("authors")).cast("double").alias("est_authors")))
+
+
+def team_size_breaks(inproceedings: DataFrame, authorship: DataFrame, since: int | None = 1950, parts: int = 3,
+                     min_years: int = 5) -> DataFrame:
+    """(area, from_year, to_year, slope): the spans in which team size followed one trend, per known area.
+
+    The yearly numbers of authors per conference paper are cut into ``parts`` runs of at least ``min_years``
+    points where straight lines fit best.
+    """
+    points = (_cell_counts(inproceedings, authorship, since, known_only=True, period=lambda year: year)
+              .select("area", F.col("decade").alias("year"), (F.col("a") / F.col("p")).alias("size")))
+    return segment_lines(points, "area", "year", "size", parts, min_years).toDF("area", "from_year", "to_year", "slope")

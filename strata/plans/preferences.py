@@ -13,9 +13,10 @@ hot beer's likers and its bars.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.set_joins import containing_sets
 from strata.operators.triangles import triangles
 
 
@@ -121,3 +122,25 @@ def every_suitable_bar(drinkers: DataFrame, frequents: DataFrame, likes: DataFra
                .where(F.coalesce(F.col("visited"), F.lit(0)) < F.col("bars"))
                .select("drinker"))
     return names.join(failing, "drinker", "left_anti")
+
+
+def unbeaten_bars(serves: DataFrame) -> DataFrame:
+    """(bar, beers, avg_price): bars that no other bar beats on both price and choice.
+
+    A bar beats another if it is no dearer on average and has no fewer beers, and is better in one of
+    the two. Means equal to nine decimals are equal. Only the lowest mean for each number of beers can
+    stay, so bars are reduced to one row for each such number before these are compared in order.
+    """
+    prices = serves.where(F.col("price").isNotNull()).groupBy("bar", "beer").agg(F.min("price").alias("price"))
+    bars = (prices.groupBy("bar").agg(F.count(F.lit(1)).alias("beers"), F.avg("price").alias("avg_price"))
+            .withColumn("_mean", F.round("avg_price", 9)))
+    larger = Window.orderBy(F.desc("beers")).rowsBetween(Window.unboundedPreceding, -1)
+    best = (bars.groupBy("beers").agg(F.min("_mean").alias("_mean"))
+            .withColumn("_larger", F.min("_mean").over(larger))
+            .where(F.col("_larger").isNull() | (F.col("_mean") < F.col("_larger"))).drop("_larger"))
+    return bars.join(best, ["beers", "_mean"], "left_semi").select("bar", "beers", "avg_price")
+
+
+def drinkers_covering_others(frequents: DataFrame) -> DataFrame:
+    """(drinker, companion): pairs of drinkers where the companion frequents all of the drinker's bars."""
+    return containing_sets(frequents, "drinker", "bar").toDF("drinker", "companion")

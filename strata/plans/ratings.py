@@ -10,9 +10,14 @@ A rating whose user or movie is missing never qualifies.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.lineage import reliable_checkpoint
+
 
 def genre_flag(genre: str) -> str:
     """Flag column of a genre: ``is_`` plus the lower-cased genre name."""
@@ -89,3 +94,23 @@ def build_rating_docs(viewers: DataFrame, films: DataFrame, ratings: DataFrame)
                                    F.col("is_horror").alias("Horror")).alias("genre"))
     return (ratings.join(users, "user_id").join(movies, "movie_id")
             .select("user_id", "age", "movie_title", "release_date", "rating", "genre"))
+
+
+def films_loved_together(film_ratings: DataFrame, threshold: float = 4.0, min_share: float = 0.05,
+                         min_users: int = 100) -> DataFrame:
+    """(movies, users): every set of two or more movies that enough users love, with their number.
+
+    A user loves a movie with some rating of at least ``threshold``. Enough are ``min_users``, and
+    ``min_share`` of all users who love any movie. Spark's frequent-pattern mining spreads the users over
+    groups of movies, and never lists the sets that a single user loves.
+    """
+    loved = (film_ratings.where(F.col("rating") >= threshold).groupBy("user_id")
+             .agg(F.collect_set("movie_id").alias("items")))
+    loved = reliable_checkpoint(loved)
+    users = loved.count()
+    needed = max(min_users, math.ceil(min_share * users - 1e-9), 1)
+    if users < needed:
+        return film_ratings.sparkSession.createDataFrame([], "movies array<bigint>, users bigint")
+    found = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / users).fit(loved).freqItemsets
+    return (found.where(F.size("items") > 1)
+            .select(F.array_sort("items").alias("movies"), F.col("freq").alias("users")))
