@@ -17,23 +17,31 @@ def similar_sets(sets: DataFrame, min_similarity: float, set_id: str = "set_id",
     Items are put in one order, rarest first. Two sets can only be similar enough if they share an item
     among their first few, and have nearly the same size. So each set is looked up by its first
     items and by the sizes it can be similar to, and a frequent word brings together only the few sets
-    that consist of frequent words alone. A pair is taken at its first common item, so no pair arises twice.
+    that consist of frequent words alone. Most of these are told apart by 64 bits for each set, before
+    their items are compared. A pair is taken at its first common item, so no pair arises twice.
     """
     single = sets.select(F.col(set_id).alias("id"), F.explode(items).alias("item"))
     often = single.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64("item"), F.lit(64)).cast("int"))
     ranked = reliable_checkpoint(
-        single.join(often, "item").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "item"))).alias("s"))
-        .select("id", F.col("s.item").alias("items"), F.size("s").alias("size")))
+        single.join(often, "item").groupBy("id")
+        .agg(F.array_sort(F.collect_list(F.struct("n", "item"))).alias("s"), F.bit_or(bit).alias("bits"))
+        .select("id", F.col("s.item").alias("items"), F.size("s").alias("size"), "bits"))
     least = F.ceil(F.col("size") * F.lit(min_similarity) - F.lit(1e-9)).cast("int")
     first = F.slice("items", 1, F.col("size") - least + 1)
 
     def side(name: str, sizes) -> DataFrame:
-        return (ranked.select("id", "items", "size", first.alias("first"), F.explode(sizes).alias("b_size"))
+        return (ranked.select("id", "items", "size", "bits", first.alias("first"), F.explode(sizes).alias("b_size"))
                 .select(F.explode("first").alias("item"), "b_size",
-                        F.struct("id", "items", "size", "first").alias(name)))
+                        F.struct("id", "items", "size", "bits", "first").alias(name)))
+
+    # Each bit that only one set has stands for an item that only this set has.
+    apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    allowed = (F.col("a.size") + F.col("b.size")) * F.lit((1 - min_similarity) / (1 + min_similarity)) + F.lit(1e-9)
 
     common = F.size(F.array_intersect("a.items", "b.items"))
     return (side("a", F.sequence(least, F.col("size"))).join(side("b", F.array("size")), ["item", "b_size"])
+            .where(apart <= allowed)
             .where((F.col("a.size") > F.col("b.size")) | (F.col("a.id") > F.col("b.id")))
             .where(F.get(F.array_intersect("a.first", "b.first"), F.lit(0)) == F.col("item"))
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
