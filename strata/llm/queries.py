@@ -105,12 +105,11 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The target set holds all documents labelled as good and not toxic.
     """
-    docs = read(spark, data_dir, "documents")
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
     good = (read(spark, data_dir, "labels").where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL")
             .select(F.col("doc_id").alias("good_id")).distinct())
-    marked = docs.join(good, docs["doc_id"] == good["good_id"], "left")
-    models = lm_scoring.train_models(marked, F.col("good_id").isNotNull())
-    return docs.select("doc_id", lm_scoring.loss_difference(docs, models).alias("x")).select("doc_id", "x.*")
+    marked = docs.join(good.hint("merge"), docs["doc_id"] == good["good_id"], "left")
+    return lm_scoring.loss_differences(marked, F.col("good_id").isNotNull())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,12 +166,41 @@ def test_kneser_ney_probabilities_sum_to_one():
 def test_texts_like_the_target_score_lower(spark):
     rows = [(i, ("red green blue " if i % 4 == 0 else "blue green red ") * 20) for i in range(80)] + [(900, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    models = lm_scoring.train_models(docs, docs["doc_id"] % 8 == 0, size=16)
-    got = {r.doc_id: r.x for r in docs.select("doc_id", lm_scoring.loss_difference(docs, models).alias("x")).collect()}
+    got = {r.doc_id: r for r in lm_scoring.loss_differences(docs, docs["doc_id"] % 8 == 0).collect()}
     assert got[4].difference < 0 < got[1].difference and got[4].n_tokens == 60
     assert (got[900].n_tokens, got[900].difference) == (0, None)
 
 
+@pytest.mark.parametrize("part_words", [1_000_000, 40, 1])
+def test_losses_match_a_plain_bigram_model(spark, docs, part_words):
+    """Also for repeated rows, extra columns and texts spread over many parts."""
+    rng = np.random.default_rng(8)
+    more = [(50 + i, " ".join(rng.choice(["One", "two", "x", "line", "aaa", f"w{i % 7}"], rng.integers(0, 12))), "", "", "")
+            for i in range(60)]
+    docs = docs.unionByName(spark.createDataFrame([*more, more[5], more[5], (None, "two x", "", "", "")], docs.schema)).repartition(3)
+    rows = [(r.doc_id, ["", *(r.text or "").lower().split(), ""]) for r in docs.collect()]
+    vocabulary = {w for _, t in rows for w in t}
+
+    def loss(words, texts, weight=50.0):
+        single, pairs = Counter(w for t in texts for w in t[1:]), Counter(p for t in texts for p in zip(t, t[1:]))
+        total = 0.0
+        for a, b in zip(words, words[1:]):
+            prior = (single[b] + 1) / (single.total() + len(vocabulary))
+            total -= np.log((pairs[a, b] + weight * prior) / (single[a] + weight))
+        return total / (len(words) - 1)
+
+    chosen = lambda doc_id: doc_id is not None and doc_id % 3 == 0
+    expected = []
+    for i, (doc_id, words) in enumerate(rows):
+        others = [r for j, r in enumerate(rows) if j != i]
+        a, b = loss(words, [t for d, t in others if chosen(d)]), loss(words, [t for _, t in others])
+        expected.append((-1 if doc_id is None else doc_id, len(words) - 2, *((a, b, a - b) if len(words) > 2 else (9, 9, 9))))
+    found = lm_scoring.loss_differences(docs, docs["doc_id"] % 3 == 0, part_words=part_words)
+    got = [tuple(-1 if i == 0 and v is None else 9 if v is None else v for i, v in enumerate(r)) for r in found.collect()]
+    assert np.allclose(sorted(got), sorted(expected))
+    assert lm_scoring.loss_differences(docs.limit(0), docs["doc_id"] > 0).count() == 0
+
+
 def test_all_good_documents_count_for_the_target(spark, scratch):
     ids = spark.range(21_000).withColumnRenamed("id", "doc_id")
     ids.selectExpr("doc_id", "'red green blue' AS text").write.parquet(f"{scratch}/documents.parquet")
