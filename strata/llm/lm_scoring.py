@@ -151,7 +151,7 @@ def loss_differences(docs: DataFrame, in_target: Column, id_col: str = "doc_id",
     """One row per document: its id, ``n_tokens``, its loss per token in either model, and their ``difference``.
 
     Rows where ``in_target`` is true count for the target model; all rows count for the corpus model. Words
-    are separated by white space and lower-cased. The end of a text is predicted like a word, so a null or blank text
+    are separated by ASCII white space and lower-cased. The end of a text is predicted like a word, so a null or blank text
     has a loss too, but its losses are given as null. A word that only this text has is as likely as any unseen
     word. ``weight`` says how many observations of a word the frequencies of single words are worth when the next
     word is predicted. Rows with repeated or null ids are texts of their own.

@@ -178,7 +178,7 @@ def test_losses_match_a_plain_bigram_model(spark, docs, part_words):
     more = [(50 + i, " ".join(rng.choice(["One", "two", "x", "line", "aaa", f"w{i % 7}"], rng.integers(0, 12))), "", "", "")
             for i in range(60)]
     docs = docs.unionByName(spark.createDataFrame([*more, more[5], more[5], (None, "two x", "", "", "")], docs.schema)).repartition(3)
-    rows = [(r.doc_id, ["", *(r.text or "").lower().split(), ""]) for r in docs.collect()]
+    rows = [(r.doc_id, [b"", *(r.text or "").lower().encode().split(), b""]) for r in docs.collect()]
     vocabulary = {w for _, t in rows for w in t}
 
     def loss(words, texts, weight=50.0):
