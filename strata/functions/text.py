@@ -95,10 +95,14 @@ def last_element(values: Column) -> Column:
     return F.try_element_at(values, F.lit(-1))
 
 
+def is_whole_number(text: Column) -> Column:
+    """True for a whole number of any length, with white space around it or not."""
+    return F.coalesce(trim_space(text).rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+
+
 def whole_number(text: Column) -> Column:
     """Integer value of a text that is a whole number, else NULL ('199x' gives NULL)."""
-    t = trim_space(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(is_whole_number(text), trim_space(text).try_cast("int"))
 
 
 def decade(year: Column) -> Column:

@@ -76,17 +76,6 @@ def _dated_papers(article: DataFrame, inproceedings: DataFrame, since: int | Non
     return p.select("pubkey", decade(F.col("year")).alias("decade")).distinct()
 
 
-def _pair_rows(authors: DataFrame, keys: list[str]) -> DataFrame:
-    """Ordered pairs of different authors sharing ``keys`` (a paper, or a paper and decade).
-
-    A self-join on the paper key: the shuffle moves authorship rows, and each
-    paper's n authors yield n(n-1) pairs inside the task that holds the paper.
-    """
-    a = authors.select(*keys, F.col("author").alias("au1"))
-    b = authors.select(*keys, F.col("author").alias("au2"))
-    return a.join(b, keys).where(F.col("au1") != F.col("au2"))
-
-
 def _conference_cells(inproceedings: DataFrame, since: int | None, known_only: bool,
                       since_on: str = "year", period: Callable[[Column], Column] = decade) -> DataFrame:
     """(pubkey, area, decade) of dated conference papers; ``period`` may give other spans than decades."""
@@ -204,7 +193,7 @@ def coauthor_pairs(article: DataFrame, inproceedings: DataFrame, authorship: Dat
     """
     dated = _dated_papers(article, inproceedings, since)
     authors = authorship.join(dated, "pubkey")
-    return _pair_rows(authors, ["pubkey", "decade"]).select("decade", "au1", "au2").distinct()
+    return cooccurrence.member_pairs(authors, ["pubkey", "decade"], "author", ("au1", "au2")).select("decade", "au1", "au2").distinct()
 
 
 def area_collaborations(article: DataFrame, inproceedings: DataFrame, authorship: DataFrame,
@@ -394,8 +383,7 @@ def author_cores(authorship: DataFrame) -> DataFrame:
     """
     names = reliable_checkpoint(authorship.select("author").distinct().withColumn("a", F.monotonically_increasing_id()))
     members = authorship.join(names, "author").select("pubkey", "a")
-    pairs = (members.join(members.select("pubkey", F.col("a").alias("b")), "pubkey").where("a <> b")
-             .select("a", "b").distinct())
+    pairs = cooccurrence.member_pairs(members, ["pubkey"], "a", ("a", "b")).select("a", "b").distinct()
     return (names.join(core_numbers(pairs), "a", "left")
             .select("author", F.coalesce("core", F.lit(0)).alias("core")))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.text import last_element, whole_number
+from strata.functions.text import is_whole_number, last_element
 
 # Record kinds that carry no authors of their own.
 AUTHORLESS_KINDS = ("proceedings", "www")
@@ -33,7 +33,7 @@ def record_defects(records: DataFrame) -> DataFrame:
         "no_venue": ((F.col("kind") == "article") & _missing(F.col("journal")))
         | ((F.col("kind") == "inproceedings") & _missing(F.col("booktitle"))),
         "no_year": _missing(F.col("year")),
-        "bad_year": ~_missing(F.col("year")) & whole_number(last_element(F.col("year"))).isNull(),
+        "bad_year": ~_missing(F.col("year")) & ~is_whole_number(last_element(F.col("year"))),
         "many_values": (F.size(F.coalesce(F.col("title"), F.array())) > 1)
         | (F.size(F.coalesce(F.col("year"), F.array())) > 1),
         "no_author": ~F.col("kind").isin(*AUTHORLESS_KINDS) & _missing(F.col("author")),

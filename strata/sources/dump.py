@@ -35,6 +35,8 @@ KEY = r"""\bkey\s*=\s*(?:"[^"]*"|'[^']*')"""
 # latter may run on to the next line.
 RECORD_OPEN = (rf"<[A-Za-z]+\s[^<>]*?{KEY}[^<>]*>"
                rf"|<(?:{'|'.join(RECORD_KINDS)})(?![\w-])[^<>]*(?:>|$)")
+# A closing tag may hold white space, also a line break, after its name.
+CLOSING_SPACE = r"(</[A-Za-z]+)\s+>"
 
 PAPER_KINDS = ("article", "inproceedings")
 
@@ -90,7 +92,8 @@ def records_from_segments(segments: DataFrame) -> DataFrame:
                .agg(F.array_sort(F.collect_list(F.struct("line_no", "pos", "text"))).alias("segs")))
     rec = grouped.select(F.col("record.start_line").alias("start_line"),
                          F.col("record.idx").alias("idx"),
-                         F.array_join(F.transform("segs", lambda s: s["text"]), "\n").alias("text"))
+                         F.regexp_replace(F.array_join(F.transform("segs", lambda s: s["text"]), "\n"),
+                                          CLOSING_SPACE, "$1>").alias("text"))
     open_tag = F.regexp_extract("text", r"^(<[^<>]*>)", 1)
     key = _attribute(open_tag, "key")
     rec = (rec.withColumn("kind", F.regexp_extract("text", r"^<([A-Za-z]+)", 1))

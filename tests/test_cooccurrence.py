@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import bibliography as JB
-from strata.operators.cooccurrence import partner_counts
+from strata.operators.cooccurrence import member_pairs, partner_counts
 from strata.plans import bibliography as B
 
 
@@ -54,3 +54,11 @@ def test_bibliography_counts_same_for_any_threshold(spark, sf001):
     pairs = B.coauthor_pairs(*t).groupBy("decade", "au1").agg(F.count(F.lit(1)).alias("n"))
     assert {(r.decade, r.au1, r.n) for r in pairs.collect()} == {
         (r.decade, r.au1, r.partners) for r in B.partner_counts(*t, threshold=5).collect()}
+
+
+@pytest.mark.parametrize("slice_size", [1, 4, 500])
+def test_pairs_do_not_depend_on_slices(spark, slice_size):
+    members = {("p1", f"e{i}") for i in range(9)} | {("p2", "e1"), ("p2", "e2"), ("p3", "e7")}
+    frame = spark.createDataFrame(sorted(members), "item string, e string")
+    got = [tuple(r) for r in member_pairs(frame, ["item"], "e", ("a", "b"), slice_size).collect()]
+    assert sorted(got) == sorted((p, x, y) for p, x in members for q, y in members if p == q and x != y)

@@ -74,3 +74,13 @@ def test_recommendations_follow_taste_and_skip_seen_movies(spark):
         assert [r for r, _, _ in best] == list(range(1, 6)) and not seen[user] & set(movies) and max(movies) < 40
         assert [s for *_, s in best] == sorted((s for *_, s in best), reverse=True)
         assert all((user + m) % 2 == 0 for m in movies[:3])
+
+
+def test_a_user_without_taste_gets_the_first_movies(spark):
+    """The only rating of user 2 equals the mean, so all predictions for them are the same. Made-up ratings."""
+    rows = [(1, m, 2.0 + 2 * (m % 2)) for m in range(10, 50)] + [(2, 12, 3.0)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    films = ratings.select("movie_id").distinct()
+    pairs = R.rating_pairs(ratings)
+    best = R.recommend(R.fit_ratings(pairs), pairs, films, ratings, k=5).orderBy("rank").collect()
+    assert [(r.user_id, r.movie_id) for r in best] == [(2, m) for m in (10, 11, 13, 14, 15)]

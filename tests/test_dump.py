@@ -195,3 +195,19 @@ def test_whole_load_reruns_without_duplicates(spark, sf0001, scratch):
 
 def test_parse_job_writes_quarantine(spark, sf0001):
     assert JD.parse_dump_records(spark, sf0001).count() > 0
+
+
+def test_closing_tags_may_hold_white_space(spark):
+    lines = [b'<article key="a"><title>One</title >', b"<journal>J</journal", b"></article >",
+             b'<inproceedings key="b"><title>Two</title></inproceedings', b">"]
+    frame = spark.createDataFrame(list(enumerate(map(bytearray, lines))), "line_no bigint, raw binary")
+    got = {(r.rec_key, r.title, r.venue) for r in parse_dump_records(frame).collect()}
+    assert got == {("a", "One", "J"), ("b", "Two", None)}
+    assert dump_problems(frame).count() == 0
+
+
+def test_long_years_are_whole_numbers(spark):
+    rows = [(i, f"k{i}", "www", None, ["T"], None, None, [y]) for i, y in enumerate(["20010000000", " 1999 ", "199x", ""])]
+    records = spark.createDataFrame(rows, "rec_pos bigint, rec_key string, kind string, author array<string>, "
+                                          "title array<string>, journal array<string>, booktitle array<string>, year array<string>")
+    assert {r.rec_pos for r in record_defects(records).collect()} == {2, 3}
