@@ -199,7 +199,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
     ``give`` may return other ``fields`` for them. Rows with a null or repeated id are documents
     of their own. Sequences are numbered from 0 and have no gaps inside.
 
-    The pieces are sorted by length and written once. What reaches the driver is one
+    The pieces are written before they are sorted by length, so that no text is encoded twice. What reaches the driver is one
     count for each length and one for each written part.
     """
     spark = docs.sparkSession
@@ -220,10 +220,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)]
                                              if rows else [pa.array([], f.type) for f in arrow], schema=pa.schema(arrow))
 
-    (docs.select(F.col(id_col).cast("bigint"), F.col(text)).mapInArrow(pieces, schema)
+    docs.select(F.col(id_col).cast("bigint"), F.col(text)).mapInArrow(pieces, schema).write.parquet(f"{folder}/pieces")
+    (spark.read.parquet(f"{folder}/pieces")
      .repartitionByRange("length", "id", "piece").sortWithinPartitions("length", "id", "piece", "start")
-     .withColumn("place", F.monotonically_increasing_id()).write.parquet(folder))
-    written = spark.read.parquet(folder)
+     .withColumn("place", F.monotonically_increasing_id()).write.parquet(f"{folder}/sorted"))
+    written = spark.read.parquet(f"{folder}/sorted")
     part = F.shiftright("place", 33)
     parts = written.groupBy(part.alias("part")).agg(F.count("*").alias("n")).orderBy("part").toArrow()
     counts = np.zeros(size + 1, np.int64)
