@@ -237,7 +237,7 @@ def search(spark: SparkSession, index: PostingIndex | None, queries: DataFrame,
                 block = np.arange(len(copy)) - np.repeat(np.cumsum(n_blocks[to]) - n_blocks[to], n_blocks[to])
                 row, to = row[copy], to[copy]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(to, pa.int32()), pa.array(block, pa.int32()), pa.array(ids[row] % n_tiles[to], pa.int32()),
+                    [pa.array(to, pa.int32()), pa.array(block, pa.int32()), pa.array(scattered(ids[row]) % n_tiles[to], pa.int32()),
                      pa.array(ids[row]), pa.array(floor[row]),
                      part.column(1).take(pa.array(row))],
                     names=[n.split()[0] for n in QUERIES.split(", ")])
@@ -260,6 +260,12 @@ def search(spark: SparkSession, index: PostingIndex | None, queries: DataFrame,
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def scattered(ids: np.ndarray) -> np.ndarray:
+    """Positive numbers that share no divisor pattern with the ids."""
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(33)).astype(np.int64)
+
+
 def _columns(table: pa.Table, names: tuple[str, str], dimension: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors, in double precision."""
     vectors = table[names[1]].combine_chunks()
