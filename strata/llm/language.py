@@ -8,6 +8,7 @@ whose model needs the fewest bits per character.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -167,22 +168,30 @@ def train_languages(docs: DataFrame, texts_per_language: int = 1500, order: int
 
     Rows with a null text, language or id are left out. The sample's distinct
     words travel to the driver. The limit of each language is the loss that the
-    share ``kept`` of other texts in that language, as many again, stays under.
+    share ``kept`` of its texts stays under when each half of the sample is judged by
+    models of the other half. A language with texts in one half only has no limit.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return LanguageModels(order, {})
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, 2 * texts_per_language / n))])
+    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / F.lit(float(1 << 20)) / share[F.col("lang")]
-    sample = known.withColumn("place", place).where("place < 1")
+    sample = known.withColumn("place", place).where("place < 1").withColumn("half", (F.col("place") < 0.5).cast("int"))
     letters = F.split(F.lower("text"), r"[^\p{L}]+")
-    counts = (sample.where("place < 0.5").select("lang", F.explode(letters).alias("word")).where("word <> ''")
-              .groupBy("lang", "word").count().collect())
-    words: dict[str, dict[str, int]] = {}
-    for r in sorted(counts, key=lambda r: (r["lang"], r["word"])):
-        words.setdefault(r["lang"], {})[r["word"]] = r["count"]
-    models = LanguageModels(order, {k: train_characters(w, order) for k, w in words.items()})
-    losses = (sample.where("place >= 0.5").select("lang", predict_language(sample, models).alias("p"))
-              .where("lang = p.lang").groupBy("lang").agg(F.percentile_approx("p.loss", kept, 1000).alias("limit")))
-    return LanguageModels(order, models.models, {r.lang: r.limit for r in losses.collect()})
+    counts = (sample.select("lang", "half", F.explode(letters).alias("word")).where("word <> ''")
+              .groupBy("lang", "half", "word").agg(F.count("*").alias("n")).collect())
+    counts.sort(key=lambda r: (r.lang, r.word))
+
+    def learned(*halves: int) -> LanguageModels:
+        words: dict[str, Counter] = {}
+        for r in counts:
+            if r.half in halves:
+                words.setdefault(r.lang, Counter())[r.word] += r.n
+        return LanguageModels(order, {k: train_characters(w, order) for k, w in words.items()})
+
+    judged = [sample.where(F.col("half") != half).select("lang", predict_language(sample, learned(half)).alias("p"))
+              for half in (0, 1)]
+    losses = (judged[0].unionByName(judged[1]).where("lang = p.lang").groupBy("lang")
+              .agg(F.percentile_approx("p.loss", kept, 1000).alias("limit")))
+    return LanguageModels(order, learned(0, 1).models, {r.lang: r.limit for r in losses.collect()})
