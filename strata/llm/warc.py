@@ -21,6 +21,9 @@ from strata.operators.lineage import reliable_checkpoint
 from strata.session import new_run_dir
 
 VERSION = "WARC/1.1\r\n"
+#: Opens the version line of a record; the files read may be of version 1.0 or 1.1.
+MARK = "WARC/1."
+MINOR = ("0\r\n", "1\r\n")
 BLANK = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -71,20 +74,25 @@ def header(head: Column, name: str) -> Column:
     return F.when(found != "", found)
 
 
+def headers() -> Column:
+    """The header lines of a record in ``value``, which begins with the minor version."""
+    return F.substr(F.substring_index("value", BLANK, 1), F.lit(len(MINOR[0]) + 1))
+
+
 def candidates(spark: SparkSession, path: str, measures: dict[str, Callable[[Column], Column]]) -> DataFrame:
     """Every place where a record may begin: its ``offset``, and ``next``, where its successor would be.
 
     ``complete`` tells that the piece up to the following candidate is as long as
     the record. Then the measures of its payload are at hand; otherwise its text is.
     """
-    pieces = (spark.read.option("lineSep", VERSION).text(path)
+    pieces = (spark.read.option("lineSep", MARK).text(path)
               .select("value", F.col("_metadata.file_path").alias("file"),
                       F.struct(F.col("_metadata.file_block_start").alias("split"),
                                F.monotonically_increasing_id().alias("line")).alias("row")))
-    head = F.substring_index("value", BLANK, 1)
-    parsed = (pieces.withColumn("head", F.when(F.instr("value", BLANK) > 0, head))
+    opens = F.left("value", F.lit(len(MINOR[0]))).isin(*MINOR) & (F.instr("value", BLANK) > 0)
+    parsed = (pieces.withColumn("head", F.when(opens, headers()))
               .withColumn("length", header(F.col("head"), "Content-Length").try_cast("bigint"))
-              .withColumn("size", F.octet_length("value").cast("bigint") + len(VERSION))
+              .withColumn("size", F.octet_length("value").cast("bigint") + len(MARK))
               .withColumn("span", F.octet_length("head") + 2 * len(BLANK) + len(VERSION) + F.col("length")))
     complete = F.coalesce(F.col("size") == F.col("span"), F.lit(False))
     return parsed.select("file", "row", "size", "span", "head", complete.alias("complete"),
@@ -94,7 +102,7 @@ def candidates(spark: SparkSession, path: str, measures: dict[str, Callable[[Col
 
 def block_columns(measures: dict[str, Callable[[Column], Column]]) -> Column:
     """A struct of the HTTP header in a record's block and the measures of the payload after it."""
-    start = F.length("head") + len(BLANK) + 1
+    start = len(MINOR[0]) + F.length("head") + len(BLANK) + 1
     block = F.substr(F.col("value"), start, F.length("value") - start + 1 - len(BLANK))
     http = F.substring_index(block, BLANK, 1)
     payload = F.substr(block, F.length(http) + len(BLANK) + 1)
@@ -109,8 +117,8 @@ def on_chain(found: DataFrame) -> DataFrame:
     length of the pointers between runs each round.
     """
     order = Window.partitionBy("file").orderBy("row")
-    start = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)) - len(VERSION)
-    placed = found.withColumn("offset", start).where("offset >= 0")  # nothing stands before the first version line
+    start = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)) - len(MARK)
+    placed = found.withColumn("offset", start).where("offset >= 0")  # nothing stands before the first mark
     placed = placed.withColumn("next", F.col("offset") + F.col("span"))
     gap = F.coalesce((F.lag("next").over(order) != F.col("offset")) | (F.lag("span").over(order).isNull()),
                      F.lit(True))
@@ -144,8 +152,8 @@ def read_records(spark: SparkSession, path: str, measures: dict[str, Callable[[C
 
     ``measures`` maps a column name to a function of the payload column; use the
     identity to get the payload itself. A record that the end of its file cuts
-    short is left out. Only records that contain a version line are put together
-    from several pieces.
+    short is left out. Only records that contain the start of a version line are put
+    together from several pieces.
     """
     found = reliable_checkpoint(candidates(spark, path, measures))
     chain = reliable_checkpoint(on_chain(found.select("file", "row", "size", "span")))
@@ -161,15 +169,15 @@ def read_records(spark: SparkSession, path: str, measures: dict[str, Callable[[C
         .join(broken, ["file", "begin"]).join(found.select("file", "row", "value", "key"), ["file", "row"]))
     if parts.isEmpty():
         return whole
-    again = (spark.read.option("lineSep", VERSION).text(path).select("value", F.xxhash64("value").alias("key"))
+    again = (spark.read.option("lineSep", MARK).text(path).select("value", F.xxhash64("value").alias("key"))
              .join(parts.where("value IS NULL").select("key").distinct(), "key")
              .groupBy("key").agg(F.first("value").alias("text")))
     glued = (parts.join(again, "key", "left").groupBy("file", "begin", "end")
              .agg(F.sort_array(F.collect_list(F.struct("offset", F.coalesce("value", "text").alias("v")))).alias("p"))
              .select("file", F.col("begin").alias("offset"), (F.col("end") - F.col("begin")).alias("span"),
-                     F.array_join(F.transform("p", lambda x: x["v"]), VERSION).alias("value"))
-             .where(F.octet_length("value") + len(VERSION) == F.col("span"))
-             .withColumn("head", F.substring_index("value", BLANK, 1)))
+                     F.array_join(F.transform("p", lambda x: x["v"]), MARK).alias("value"))
+             .where(F.octet_length("value") + len(MARK) == F.col("span"))
+             .withColumn("head", headers()))
     return whole.unionByName(glued.select("file", "offset", "head", block_columns(measures).alias("block"))
                              .select("file", "offset", "head", "block.*"))
 

@@ -33,6 +33,22 @@ def test_pages_with_record_lines_inside_survive(spark, scratch):
     assert sorted(r.payload for r in records) == sorted("" if i == 6 else h or "" for i, _, h in pages)
 
 
+def test_files_of_both_versions_are_read(spark, scratch):
+    """Also where one record holds the other version's line, or only its start."""
+    def record(version: str, payload: str) -> str:
+        block = f"HTTP/1.1 200 OK\r\n\r\n{payload}"
+        return f"WARC/{version}\r\nWARC-Type: response\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+
+    payloads = ["old", record("1.1", "inside"), "about WARC/1.0 and WARC/1.", ""]
+    for name, versions in (("old", ["1.0"] * 4), ("mixed", ["1.0", "1.1", "1.1", "1.0"])):
+        text = "".join(record(v, p) for v, p in zip(versions, payloads))
+        spark.createDataFrame([(text[:-1],)], "t string").coalesce(1).write.text(f"{scratch}/{name}")
+        got = warc.read_records(spark, f"{scratch}/{name}", {"payload": lambda p: p}).orderBy("offset").collect()
+        assert [r.payload for r in got] == payloads
+        assert all(r.head.startswith("WARC-Type: response") for r in got)
+        assert [text[r.offset:r.offset + 8] for r in got] == [f"WARC/{v}" for v in versions]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 12)).astype("<f4") * rng.uniform(0.5, 2, (1500, 1)).astype("<f4")
