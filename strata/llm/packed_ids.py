@@ -72,7 +72,7 @@ def write_packed(docs: DataFrame, tokenizer_path: str, path: str, end_id: int, i
 
     A null text is an empty one. Rows without an id come first; rows with equal
     ids are ordered by their text. A block is closed when it holds ``block_ids``
-    ids, and a longer document has a block of its own.
+    ids or more; documents are never divided, so a long one makes its block longer.
     """
     spark = docs.sparkSession
     description = read_description(tokenizer_path)
@@ -140,6 +140,30 @@ def read_packed(spark: SparkSession, path: str, fields: str = "ids array<bigint>
             .mapInArrow(documents, schema))
 
 
+def read_run(spark: SparkSession, path: str, start: int, count: int) -> DataFrame:
+    """The ``count`` ids from position ``start`` on, as rows of ``start`` and ``ids``, one for each block.
+
+    Positions count the ids of all documents from 0; those beyond the end give nothing. Blocks outside the run
+    are not read, and only the run's own ids are unpacked.
+    """
+    stop, shards = start + count, spark.read.parquet(f"{path}/shards")
+    first, last = shards.agg(*[F.max(F.when(F.col("start") <= place, F.col("shard"))) for place in (start, stop)]).first()
+    at = F.col("start") + F.col("first")
+    blocks = (spark.read.parquet(f"{path}/blocks").where(F.col("shard").between(first, last))
+              .join(F.broadcast(shards), "shard")
+              .select("packed", "width", at.alias("at"), F.greatest(at, F.lit(start)).alias("start"),
+                      F.least(at + F.col("n_ids"), F.lit(stop)).alias("stop"))
+              .where("start < stop"))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.to_pylist():
+                ids = unpack(r["packed"], r["width"], r["start"] - r["at"], r["stop"] - r["start"])
+                yield pa.RecordBatch.from_pydict({"start": [r["start"]], "ids": [ids.astype(np.int64)]})
+
+    return blocks.mapInArrow(runs, "start bigint, ids array<bigint>")
+
+
 def checksum(ids: np.ndarray) -> tuple[int]:
     """The CRC-32 of ids written as little-endian unsigned 32-bit integers."""
     return (zlib.crc32(ids.astype("<u4").tobytes()),)

@@ -51,8 +51,14 @@ def test_packed_corpus_reads_back(spark, docs, tokenizer_path, scratch):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         assert (row.start, row.n_tokens, row.ids) == (start, len(ids), ids)
         start += len(ids)
+    every = [i for row in got for i in row.ids]
+    for at, count in ((0, 1), (3, 90), (45, 0), (40, len(every)), (len(every) - 1, 5), (len(every), 5)):
+        run = packed_ids.read_run(spark, f"{scratch}/p", at, count).orderBy("start").collect()
+        assert [i for r in run for i in r.ids] == every[at:at + count]
+        assert all(r.ids == every[r.start:r.start + len(r.ids)] for r in run)
     packed_ids.write_packed(docs.limit(0), tokenizer_path, f"{scratch}/none", end_id=1)
     assert packed_ids.read_packed(spark, f"{scratch}/none").count() == 0
+    assert packed_ids.read_run(spark, f"{scratch}/none", 0, 10).count() == 0
 
 
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 32])
@@ -153,6 +159,17 @@ def test_language_is_learned(spark):
     assert {r.p.lang for r in docs.select(none.alias("p")).collect()} == {"und"}
 
 
+def test_a_language_with_one_text_is_predicted(spark):
+    """Whatever its id is. The words are made up."""
+    common = [(i, f"tolo mako lota {'kalo ' * (i % 3)}", "a") for i in range(40)]
+    for rare in range(100, 106):
+        docs = spark.createDataFrame([*common, (rare, "wrix gwyx xirg", "b")], "doc_id bigint, text string, lang string")
+        models = language.train_languages(docs)
+        assert sorted(models.models) == ["a", "b"] and "b" not in models.limits
+        found = docs.where("lang = 'b'").select(language.predict_language(docs, models).alias("p")).first().p
+        assert found.lang == "b" and found.accepted
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     model = language.train_characters({"abc": 3, "abd": 1, "cab": 2}, order=3)
     codes, scored = language._characters(["ab" + c for c in "abcd"] + ["ab"], 3)
