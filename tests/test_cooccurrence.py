@@ -62,3 +62,12 @@ def test_pairs_do_not_depend_on_slices(spark, slice_size):
     frame = spark.createDataFrame(sorted(members), "item string, e string")
     got = [tuple(r) for r in member_pairs(frame, ["item"], "e", ("a", "b"), slice_size).collect()]
     assert sorted(got) == sorted((p, x, y) for p, x in members for q, y in members if p == q and x != y)
+
+
+def test_common_papers_do_not_multiply_the_shuffled_rows(spark):
+    """Pairs are counted and told apart where they are unfolded, so no plan sends a row for each of them."""
+    members = spark.createDataFrame([(f"p{p}", f"e{e}") for p in range(3) for e in range(60)], "item string, e string")
+    distinct = member_pairs(members, ["item"], "e", ("a", "b"), 7).select("a", "b").distinct()
+    assert distinct.count() == 60 * 59
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate explode(_all")]
