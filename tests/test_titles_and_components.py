@@ -78,6 +78,18 @@ def test_similar_sets_are_all_found(spark, least):
     assert len(rows) == len(set(rows)) and set(rows) == expected
 
 
+@pytest.mark.parametrize("most_subsets", [1, 20, 1000])
+def test_similar_sets_do_not_depend_on_how_they_are_found(spark, most_subsets):
+    rng = random.Random(4)
+    base = [rng.sample(range(40), rng.randint(4, 24)) for _ in range(40)]
+    sets = {frozenset(rng.sample(s, len(s) - rng.randint(0, 3)) + rng.sample(range(40), rng.randint(0, 2))) for s in base * 6}
+    sets = list(enumerate(map(sorted, sets)))
+    found = similar_sets(spark.createDataFrame(sets, "set_id bigint, items array<int>"), 0.8, most_subsets=most_subsets)
+    expected = {(a, b): len({*x} & {*y}) / len({*x} | {*y}) for (a, x), (b, y) in itertools.combinations(sets, 2)}
+    rows = [(tuple(sorted((r.a, r.b))), r.similarity) for r in found.collect()]
+    assert len(rows) == len(dict(rows)) > 100 and dict(rows) == {p: s for p, s in expected.items() if s >= 0.8}
+
+
 def test_containing_sets_match_all_pairs(spark):
     rng = random.Random(3)
     rows = [(f"d{rng.randint(0, 60)}", f"b{int(rng.expovariate(0.3))}") for _ in range(260)]
