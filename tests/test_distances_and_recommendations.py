@@ -84,3 +84,18 @@ def test_a_user_without_taste_gets_the_first_movies(spark):
     pairs = R.rating_pairs(ratings)
     best = R.recommend(R.fit_ratings(pairs), pairs, films, ratings, k=5).orderBy("rank").collect()
     assert [(r.user_id, r.movie_id) for r in best] == [(2, m) for m in (10, 11, 13, 14, 15)]
+
+
+def test_recommendations_do_not_depend_on_blocks(spark):
+    """Many movies that ``films`` lacks, and blocks smaller than what a user has seen. Made-up ratings."""
+    rng = random.Random(6)
+    rows = [(u, m, float(rng.randint(1, 5))) for u in range(30) for m in range(60) if rng.random() < 0.6]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    films = spark.range(0, 60, 3).withColumnRenamed("id", "movie_id")
+    pairs = R.rating_pairs(ratings)
+    model = R.fit_ratings(pairs)
+    whole, parts = ({(r.user_id, r["rank"]): (r.movie_id, r.score) for r in R.recommend(model, pairs, films, ratings, 4, *b).collect()}
+                    for b in ((250, 20_000), (7, 5)))
+    assert whole == parts and len(whole) > 100
+    seen = {r[:2] for r in rows}
+    assert all(m % 3 == 0 and (u, m) not in seen for (u, _), (m, _) in whole.items())
