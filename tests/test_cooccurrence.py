@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import bibliography as JB
+from strata.operators import cooccurrence
 from strata.operators.cooccurrence import member_pairs, partner_counts
 from strata.plans import bibliography as B
 
@@ -71,3 +72,50 @@ def test_common_papers_do_not_multiply_the_shuffled_rows(spark):
     assert distinct.count() == 60 * 59
     plan = distinct._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("Generate explode(_all")]
+
+
+def _shuffled_bytes(frame):
+    """Run ``frame``; its rows, and the size of all rows that its last plan sent between tasks."""
+    rows = frame.collect()
+    total, todo = 0, [frame._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("dataSize").value()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+    return rows, total
+
+
+def test_a_large_item_is_sent_to_each_part_not_to_each_member(spark):
+    members = spark.createDataFrame([("p", f"e{e}") for e in range(600)], "item string, e string")
+    rows, size = _shuffled_bytes(partner_counts(members, [], "item", "e", 4, name="n"))
+    assert len(rows) == 600 and {r.n for r in rows} == {599}
+    assert 0 < size < 600 * 600
+
+
+def test_an_entity_with_more_partners_than_fit_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "TASK_PAIRS", 7)
+    monkeypatch.setattr(cooccurrence, "PART_MEMBERS", 20)
+    rows = [(0, f"p{p}", f"e{e}") for p in range(12) for e in {0, p, 2 * p, 3 * p, 5}]
+    frame = spark.createDataFrame(rows, "g int, item string, e string")
+    got = {(r.g, r.e): r.partners for r in partner_counts(frame, ["g"], "item", "e", 1).collect()}
+    assert got == _brute(rows)
+
+
+def _one_large_paper(spark):
+    """A conference paper with 600 authors, and one by two of them."""
+    papers = spark.createDataFrame([("p", "VLDB", 2001), ("q", None, 2003)], "pubkey string, booktitle string, year int")
+    authors = [("p", f"a{a}") for a in range(600)] + [("q", "a0"), ("q", "a1")]
+    return (spark.createDataFrame([], "pubkey string, year int"), B.tag_areas(papers),
+            spark.createDataFrame(authors, "pubkey string, author string"))
+
+
+def test_paper_weighted_average_with_a_large_paper(spark):
+    rows, size = _shuffled_bytes(B.avg_collaborators_paper_weighted(*_one_large_paper(spark)))
+    assert [tuple(r) for r in rows] == [(2000, "Database", 599.0)] and size < 600 * 600 * 4
