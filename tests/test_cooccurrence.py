@@ -125,3 +125,8 @@ def test_profiles_with_a_large_paper(spark):
     rows, size = _shuffled_bytes(B.author_profile(*_one_large_paper(spark)))
     assert {(r.num_confs, r.coauthors) for r in rows} == {(1, 599), (2, 599)} and len(rows) == 600
     assert size < 600 * 600 * 4
+
+
+def test_average_with_a_large_paper(spark):
+    rows, size = _shuffled_bytes(B.avg_collaborators(*_one_large_paper(spark)))
+    assert [tuple(r) for r in rows] == [(2000, "Database", 599.0)] and size < 600 * 600 * 4
