@@ -135,3 +135,9 @@ def test_average_with_a_large_paper(spark):
 def test_career_average_with_a_large_paper(spark):
     rows, size = _shuffled_bytes(B.avg_collaborators_career(*_one_large_paper(spark)))
     assert [tuple(r) for r in rows] == [(2000, "Database", 599.0)] and size < 600 * 600 * 4
+
+
+def test_average_by_any_area_with_a_large_paper(spark):
+    rows, size = _shuffled_bytes(B.avg_collaborators_with_unknown(*_one_large_paper(spark)))
+    assert sorted(tuple(r) for r in rows) == [(2000, "Database", 599.0), (2000, "UNKNOWN", 599.0)]
+    assert size < 600 * 600 * 4
