@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,11 @@ def _spread(links: DataFrame, nodes: DataFrame, source: str, target: str) -> Dat
 
     Only nodes whose value fell in the last round pass it on. A null value takes any other. The
     nodes are written every round, so plans stay short and a lost executor costs one round at most.
+    The links are dealt by ``source`` once and kept, so a round shuffles only nodes and new values.
     """
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = links.repartition(tasks, source).sortWithinPartitions(source).persist(StorageLevel.DISK_ONLY)
+    links.count()  # how they are dealt is known only once they are there
     state = nodes.withColumn("fresh", F.col("value").isNotNull())
     while True:
         sent = (links.join(state.where("fresh").select(F.col("id").alias(source), "value"), source)
@@ -39,6 +44,7 @@ def _spread(links: DataFrame, nodes: DataFrame, source: str, target: str) -> Dat
         state = reliable_checkpoint(state.join(sent, "id", "left").select(
             "id", F.least("value", "got").alias("value"), fresh.alias("fresh")))
         if state.where("fresh").isEmpty():
+            links.unpersist()
             return state.select("id", "value")
 
 

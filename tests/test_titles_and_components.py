@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from strata.operators import strong_components as strong_components_module
 from strata.operators.set_joins import containing_sets, similar_sets
 from strata.operators.strong_components import strong_components
 from strata.plans import titles
@@ -122,3 +123,28 @@ def test_component_sizes(spark):
     frame = spark.createDataFrame(edges, "src bigint, dst bigint")
     assert {tuple(r) for r in link_components(frame).collect()} == {(3, 3, 2), (5, 3, 2), (7, 7, 1), (9, 9, 1)}
     assert link_components(frame.limit(0)).count() == 0
+
+
+def test_links_stay_in_place_between_rounds(spark, monkeypatch):
+    """Without small tables to broadcast, each round joins the kept links where they are."""
+    plans, write = [], strong_components_module.reliable_checkpoint
+
+    def watched(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString().splitlines())
+        return write(frame)
+
+    monkeypatch.setattr(strong_components_module, "reliable_checkpoint", watched)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src bigint, dst bigint")
+        nodes = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "id bigint, value bigint")
+        found = strong_components_module._spread(links, nodes, "src", "dst")
+        assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 1)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) >= 2
+    for plan in plans:
+        scan = next(i for i, line in enumerate(plan) if "InMemoryTableScan" in line)
+        join = max(i for i, line in enumerate(plan[:scan]) if "Join" in line)
+        assert not [line for line in plan[join + 1:scan] if "Exchange" in line or "Sort " in line]
