@@ -141,3 +141,12 @@ def test_average_by_any_area_with_a_large_paper(spark):
     rows, size = _shuffled_bytes(B.avg_collaborators_with_unknown(*_one_large_paper(spark)))
     assert sorted(tuple(r) for r in rows) == [(2000, "Database", 599.0), (2000, "UNKNOWN", 599.0)]
     assert size < 600 * 600 * 4
+
+
+@pytest.mark.parametrize("question", [B.author_profile])
+def test_memberships_are_gathered_once(spark, scratch, question):
+    """What is asked about the authors comes from the pass that counts their partners."""
+    article, papers, authors = _one_large_paper(spark)
+    authors.write.parquet(f"{scratch}/authorship")
+    found = question(article, papers, spark.read.parquet(f"{scratch}/authorship"))
+    assert not [f for f in found.inputFiles() if "/authorship/" in f] and not found.isEmpty()
