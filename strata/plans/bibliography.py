@@ -108,6 +108,20 @@ def partner_counts(article: DataFrame, inproceedings: DataFrame, authorship: Dat
             .withColumnRenamed("author", "au1"))
 
 
+def _partners_and_areas(article: DataFrame, inproceedings: DataFrame, authorship: DataFrame, since: int | None,
+                        known_only: bool) -> DataFrame:
+    """(decade, author, partners, cells): partners in the decade, and the area of each conference paper in it."""
+    papers = _area_papers(article, inproceedings).where(F.col("year").isNotNull())
+    if since is not None:
+        papers = papers.where(F.col("year") >= since)
+    counted = ~F.col("is_journal") & (F.col("area") != UNKNOWN if known_only else F.lit(True))
+    members = authorship.join(papers.select("pubkey", decade(F.col("year")).alias("decade"),
+                                            F.when(counted, F.struct("area")).alias("cell")), "pubkey")
+    return (cooccurrence.partner_counts(members, ["decade"], "pubkey", "author", PAIR_THRESHOLD,
+                                        facts={"cells": F.collect_list("cell")})
+            .where(F.col("partners").isNotNull()))
+
+
 def career_coauthors(article: DataFrame, inproceedings: DataFrame, authorship: DataFrame,
                      threshold: int = PAIR_THRESHOLD) -> DataFrame:
     """(author, coauthors): distinct other authors over all papers, any year."""
@@ -264,12 +278,9 @@ def avg_collaborators(article: DataFrame, inproceedings: DataFrame, authorship:
     conference papers; partners come from papers of either kind. Members
     with no partner are left out.
     """
-    members = (_conference_cells(inproceedings, since, known_only=True)
-               .join(authorship, "pubkey")
-               .select(F.col("author").alias("au1"), "area", "decade").distinct())
-    partners = partner_counts(article, inproceedings, authorship, since)
-    return (members.join(partners, ["au1", "decade"])
-            .groupBy("decade", "area").agg(F.avg("partners").alias("avgcollab")))
+    found = _partners_and_areas(article, inproceedings, authorship, since, known_only=True)
+    return (found.select("decade", "partners", F.explode(F.array_distinct("cells")).alias("cell"))
+            .groupBy("decade", "cell.area").agg(F.avg("partners").alias("avgcollab")))
 
 
 def avg_collaborators_career(article: DataFrame, inproceedings: DataFrame,
