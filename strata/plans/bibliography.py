@@ -83,14 +83,14 @@ def _dated_papers(article: DataFrame, inproceedings: DataFrame, since: int | Non
 
 
 def _conference_cells(inproceedings: DataFrame, since: int | None, known_only: bool,
-                      since_on: str = "year", period: Callable[[Column], Column] = decade) -> DataFrame:
+                      period: Callable[[Column], Column] = decade) -> DataFrame:
     """(pubkey, area, decade) of dated conference papers; ``period`` may give other spans than decades."""
     c = inproceedings.where(F.col("year").isNotNull())
     if known_only:
         c = c.where(F.col("area") != UNKNOWN)
     c = c.select("pubkey", "area", "year", period(F.col("year")).alias("decade"))
     if since is not None:
-        c = c.where(F.col(since_on) >= since)
+        c = c.where(F.col("year") >= since)
     return c.drop("year")
 
 
@@ -122,14 +122,6 @@ def _partners_and_areas(article: DataFrame, inproceedings: DataFrame, authorship
             .where(F.col("partners").isNotNull()))
 
 
-def career_coauthors(article: DataFrame, inproceedings: DataFrame, authorship: DataFrame,
-                     threshold: int = PAIR_THRESHOLD) -> DataFrame:
-    """(author, coauthors): distinct other authors over all papers, any year."""
-    keys = _papers(article, inproceedings).select("pubkey").distinct()
-    members = authorship.join(keys, "pubkey", "left_semi")
-    return cooccurrence.partner_counts(members, [], "pubkey", "author", threshold, name="coauthors")
-
-
 # ---------------------------------------------------------------- counts
 
 def table_counts(article: DataFrame, inproceedings: DataFrame, authorship: DataFrame) -> DataFrame:
@@ -286,12 +278,14 @@ def avg_collaborators(article: DataFrame, inproceedings: DataFrame, authorship:
 def avg_collaborators_career(article: DataFrame, inproceedings: DataFrame,
                              authorship: DataFrame, since: int = 1950) -> DataFrame:
     """avg_collaborators with each author's co-authors counted over the whole career."""
-    members = (_conference_cells(inproceedings, since, known_only=True, since_on="decade")
-               .join(authorship, "pubkey")
-               .select("author", "area", "decade").distinct())
-    career = career_coauthors(article, inproceedings, authorship)
-    return (members.join(career, "author")
-            .groupBy("decade", "area").agg(F.avg("coauthors").alias("avgcollab")))
+    when = decade(F.col("year"))
+    counted = ~F.col("is_journal") & (F.col("area") != UNKNOWN) & (when >= since)
+    papers = _area_papers(article, inproceedings).select(
+        "pubkey", F.when(counted, F.struct(when.alias("decade"), "area")).alias("cell"))
+    found = cooccurrence.partner_counts(authorship.join(papers, "pubkey"), [], "pubkey", "author", PAIR_THRESHOLD,
+                                        name="coauthors", facts={"cells": F.collect_set("cell")})
+    return (found.where(F.col("coauthors").isNotNull()).select("coauthors", F.explode("cells").alias("cell"))
+            .groupBy("cell.decade", "cell.area").agg(F.avg("coauthors").alias("avgcollab")))
 
 
 def avg_collaborators_paper_weighted(article: DataFrame, inproceedings: DataFrame,
