@@ -292,15 +292,11 @@ def avg_collaborators_paper_weighted(article: DataFrame, inproceedings: DataFram
                                      authorship: DataFrame, since: int = 1950,
                                      include_unknown: bool = False) -> DataFrame:
     """Partners weighted by the author's conference papers in the cell, over distinct authors."""
-    papers = (_conference_cells(inproceedings, since, known_only=not include_unknown)
-              .join(authorship, "pubkey")
-              .groupBy(F.col("author").alias("au1"), "area", "decade")
-              .agg(F.count(F.lit(1)).alias("papers")))
-    partners = partner_counts(article, inproceedings, authorship, since)
-    return (papers.join(partners, ["au1", "decade"])
-            .groupBy("decade", "area")
-            .agg((F.sum(F.col("partners") * F.col("papers")) / F.count(F.lit(1)))
-                 .cast("double").alias("avgcollab")))
+    found = _partners_and_areas(article, inproceedings, authorship, since, known_only=not include_unknown)
+    cells = found.select("decade", "partners", "cells", F.explode(F.array_distinct("cells")).alias("cell"))
+    papers = F.size(F.filter("cells", lambda c: c.eqNullSafe(F.col("cell"))))
+    return (cells.groupBy("decade", "cell.area")
+            .agg((F.sum(F.col("partners") * papers) / F.count(F.lit(1))).cast("double").alias("avgcollab")))
 
 
 def avg_collaborators_with_unknown(article: DataFrame, inproceedings: DataFrame,

@@ -143,7 +143,8 @@ def test_average_by_any_area_with_a_large_paper(spark):
     assert size < 600 * 600 * 4
 
 
-@pytest.mark.parametrize("question", [B.author_profile, B.avg_collaborators, B.avg_collaborators_career])
+@pytest.mark.parametrize("question", [B.author_profile, B.avg_collaborators, B.avg_collaborators_career,
+                                      B.avg_collaborators_with_unknown])
 def test_memberships_are_gathered_once(spark, scratch, question):
     """What is asked about the authors comes from the pass that counts their partners."""
     article, papers, authors = _one_large_paper(spark)
