@@ -7,81 +7,202 @@ once. Documents are then drawn with probabilities in proportion to the weights.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.batches import WordCache, text_column
+from strata.llm.batches import text_column
 from strata.session import new_run_dir
 
 #: Category of nulls.
 NONE = "(none)"
 
+#: A text's distinct words, as pairs of a hash or number and a count, both of 32 bits.
+PAIR_BYTES = 8
+COUNTED = "n_tokens bigint, words binary"
+
 
 @dataclass(frozen=True)
 class Topics:
-    """Numbers of the words that tell topics apart, and each one's log probability by topic; row 0 is for all others."""
-    words: dict[bytes, int]
+    """Hashes of the words that tell topics apart, in ascending order, and each one's log probability by topic."""
+    words: np.ndarray
     scores: np.ndarray
 
+    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's row in ``scores``, and whether it has one."""
+        at = np.searchsorted(self.words, hashes)
+        at[at == len(self.words)] = 0
+        return at, self.words[at] == hashes if len(self.words) else np.zeros(len(hashes), bool)
+
+    def closest(self, texts: list[bytes]) -> list[str | None]:
+        """For the counted words of each text, the topic that they fit best; none without a word that the topics know."""
+        text, word, n = word_pairs(texts)
+        at, known = self.number(word)
+        text, at, n = text[known], at[known], n[known]
+        if not len(at):
+            return [None] * len(texts)
+        best = np.stack([np.bincount(text, n * s[at], len(texts)) for s in self.scores.T.copy()]).argmax(axis=0)
+        return [f"topic{t}" if k else None for t, k in zip(best.tolist(), np.bincount(text, minlength=len(texts)).tolist())]
+
+
+def word_counter() -> Callable[[list[bytes | None]], list]:
+    """A function that gives the number of words of each text, and the distinct ones with their counts.
+
+    Words are separated by ASCII white space and told apart without case and outer punctuation.
+    """
+    def count(texts: list[bytes | None]) -> list:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        words, lengths = split.flatten().dictionary_encode(), pc.fill_null(pc.list_value_length(split), 0)
+        plain = pc.ascii_lower(pc.ascii_trim(words.dictionary, characters=".,;:!?()\"'")).view(pa.large_binary())
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, plain.to_pylist()), np.uint64, len(plain))
+        number = words.indices.to_numpy()
+        real = pc.binary_length(words.dictionary).to_numpy()[number] > 0  # white space at either end leaves an empty word
+        text = np.repeat(np.arange(len(texts), dtype=np.uint64), lengths.to_numpy())[real]
+        pairs, n = np.unique(text << np.uint64(32) | hashes[number[real]], return_counts=True)
+        raw = np.stack([pairs & np.uint64(0xFFFFFFFF), n.astype(np.uint64)], axis=1).astype("<u4").tobytes()
+        ends = PAIR_BYTES * np.searchsorted(pairs >> np.uint64(32), np.arange(len(texts)), "right")
+        return [np.bincount(text.astype(np.intp), minlength=len(texts)), [raw[i:j] for i, j in zip([0, *ends], ends)]]
+    return count
+
+
+def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all distinct words of some texts: the text's place in the list, the word, and its count."""
+    word, n = np.frombuffer(b"".join(texts), "<u4").reshape(-1, 2).T
+    return np.repeat(np.arange(len(texts)), [len(t) // PAIR_BYTES for t in texts]), word, n
+
+
+def topic_words(texts: DataFrame, most_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``most_words`` words that most texts have, in ascending order, and the rarity of each.
+
+    Words in over a third of the texts or in fewer than three are left out.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, n = np.unique(word_pairs(batch.column(0).to_pylist())[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(n)], names=["word", "n"])
+
+    held = texts.mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    total = texts.count()
+    used = held.where(F.col("n").between(3, max(3, total / 3)) & (F.col("word") != xxhash.xxh32_intdigest(b"")))
+    found = sorted(used.orderBy(F.desc("n"), "word").limit(most_words).select("word", "n").collect())
+    return np.array([r.word for r in found], np.uint32), np.log((total + 1) / np.array([r.n for r in found], float))
 
-def plain_word(word: bytes) -> bytes:
-    return word.strip(b".,;:!?()\"'").lower()
 
+def sum_by_topic(texts: DataFrame, scores: np.ndarray, belong: Callable[[np.ndarray], np.ndarray],
+                 rarity: np.ndarray | None = None) -> np.ndarray:
+    """For each word, and last for whole texts, the sum over all texts by topic.
 
-def learn_topics(docs: DataFrame, topics: int = 8, id_col: str = "doc_id", text: str = "text", texts: int = 4000,
-                 most_words: int = 20_000, rounds: int = 40) -> Topics:
-    """Learn topics from about ``texts`` whole texts, drawn by a hash from all of ``docs``, and never twice as many.
+    A text's words add up their ``scores`` by topic. ``belong`` turns these totals into the text's share in
+    each topic, with which its words then count there. With ``rarity``, words count by it and by the logarithm of
+    their number, and all texts have length one.
+    """
+    size, topics = scores.shape
 
-    Each topic is a distribution of words, and each text of the sample belongs to one; both are found by expectation
-    maximisation from texts that share the fewest words. The ``most_words`` most frequent words count, except
-    those in over a third of the sample or in fewer than three texts.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((topics, size + 1))
+        for batch in batches:
+            own = batch.column(0).to_pylist()
+            text, word, n = word_pairs(own)
+            word = word.astype(np.intp)
+            if rarity is not None:
+                n = np.log1p(n) * rarity[word]
+                n /= np.sqrt(np.bincount(text, n ** 2, len(own)))[text]
+            shares = belong(np.stack([np.bincount(text, n * s[word], len(own)) for s in scores.T.copy()]))
+            for total, share in zip(sums, shares):
+                at = slice(None) if share.all() else np.flatnonzero(share[text])
+                total[:size] += np.bincount(word[at], n[at] * share[text[at]], size)
+                total[size] += share.sum()
+        yield pa.RecordBatch.from_arrays([pa.array(range(topics), pa.int32()), pa.array([t.tobytes() for t in sums])],
+                                         names=["topic", "sums"])
+
+    def added(key: tuple, parts: pa.Table) -> pa.Table:
+        total = np.zeros(size + 1)
+        for part in parts["sums"]:
+            total += np.frombuffer(part.as_py())
+        return pa.table({"topic": pa.array([key[0].as_py()], pa.int32()), "sums": [total.tobytes()]})
+
+    fields = "topic int, sums binary"  # a few tasks read everything, as each one sends sums for all words
+    found = (texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, fields)
+             .groupBy("topic").applyInArrow(added, fields).collect())
+    return np.stack([np.frombuffer(r.sums) for r in sorted(found, key=lambda r: r.topic)], axis=1)
+
+
+def first_topics(texts: DataFrame, rarity: np.ndarray, topics: int, rounds: int = 5) -> np.ndarray:
+    """Scores by word and topic that set texts with different words apart.
+
+    Repeated multiplication finds the directions in which the texts differ most. They are turned so that each
+    points to words of its own.
     """
-    known = docs.where(F.col(text).isNotNull()).select(id_col, text)
-    place = F.pmod(F.xxhash64(F.lit(5), id_col, text), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    drawn = known.where(place < texts / max(known.count(), 1)).select(text).limit(2 * texts).collect()
-    counts = [Counter(plain_word(w) for w in t.encode().split()) for t in sorted(r[0] for r in drawn)]
-    holding = Counter(w for c in counts for w in c)
-    used = sorted((w for w, n in holding.items() if w and 3 <= n <= max(3, len(counts) / 3)), key=lambda w: (-holding[w], w))
-    words = {w: i for i, w in enumerate(used[:most_words], 1)}
-    if not words:
-        return Topics({}, np.zeros((1, topics), np.float32))
-    word = np.fromiter((words.get(w, 0) for c in counts for w in c), np.int64)
-    n = np.fromiter((k for c in counts for k in c.values()), np.int64)[word > 0]
-    doc = np.repeat(np.arange(len(counts)), [len(c) for c in counts])[word > 0]
-    word = word[word > 0]
-    size, weight = len(words) + 1, np.log1p(n) * np.log(len(counts) / np.array([0, *(holding[w] for w in words)])[word])
-
-    def likeness(to: int) -> np.ndarray:
-        """How much every text resembles the texts that share words with this one."""
-        words_of = np.bincount(word[doc == to], weight[doc == to], size)
-        for _ in range(2):
-            near = np.bincount(doc, weight * words_of[word], len(counts)) / np.maximum(lengths, 1e-9)
-            words_of = np.bincount(word, weight * near[doc], size)
-        return near / max(near.max(), 1e-9)
-
-    lengths = np.sqrt(np.bincount(doc, weight ** 2, len(counts)))
-    seeds = [int(lengths.argmax())]
-    near = [likeness(seeds[0])]
-    while len(seeds) < topics:
-        seeds.append(int(np.where(lengths > 0, np.max(near, axis=0), 2).argmin()))
-        near.append(likeness(seeds[-1]))
-    belongs = np.eye(topics)[np.argmax(near, axis=0)]
+    axes = np.random.default_rng(5).random((len(rarity), topics))
     for _ in range(rounds):
-        seen = np.stack([np.bincount(word, n * b[doc], size) for b in belongs.T.copy()], axis=1) + 0.1
+        axes = np.linalg.qr(sum_by_topic(texts, axes, lambda totals: totals, rarity)[:-1])[0]
+    rest, chosen = axes.copy(), []
+    for _ in range(axes.shape[1]):
+        chosen.append(int((rest ** 2).sum(axis=1).argmax()))
+        along = rest[chosen[-1]] / max(np.linalg.norm(rest[chosen[-1]]), 1e-300)
+        rest -= np.outer(rest @ along, along)
+    left, _, right = np.linalg.svd(axes[chosen].T)
+    return axes @ left @ right
+
+
+def belongs_to_one(totals: np.ndarray) -> np.ndarray:
+    """Each text belongs to the topic with the highest total."""
+    return (totals.argmax(axis=0) == np.arange(len(totals))[:, None]).astype(float)
+
+
+def fit_topics(counted: DataFrame, words: str, topics: int = 8, most_words: int = 20_000, rounds: int = 40) -> Topics:
+    """Learn topics from all texts, given the column ``words`` with their counted words.
+
+    Each topic is a distribution of words, and each text belongs to one; both are found by expectation maximisation,
+    which ends when the texts' likelihood no longer grows. The ``most_words`` words that most texts have
+    count, except those in over a third of the texts or in fewer than three.
+    """
+    texts = counted.select(F.col(words).alias("words")).where(F.length("words") > 0)
+    known_words, rarity = topic_words(texts, most_words)
+    model, topics = Topics(known_words, np.zeros((0, topics), np.float32)), min(topics, len(known_words))
+    if not topics:
+        return model
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, word, n = word_pairs(batch.column(0).to_pylist())
+            at, known = model.number(word)
+            ends = PAIR_BYTES * np.cumsum(np.bincount(text[known], minlength=len(batch)))
+            raw = np.stack([at[known], n[known]], axis=1).astype("<u4").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([raw[a:b] for a, b in zip([0, *ends], ends) if a < b], pa.binary())],
+                                             names=["words"])
+
+    path = new_run_dir(counted.sparkSession, "topic-words")
+    texts.mapInArrow(numbered, "words binary").write.parquet(path)
+    texts = counted.sparkSession.read.parquet(path)
+    seen, last = sum_by_topic(texts, first_topics(texts, rarity, topics), belongs_to_one, rarity), -np.inf
+    for _ in range(rounds):
+        seen, texts_of = seen[:-1] + 0.1, seen[-1]
         scores = np.log(seen / seen.sum(axis=0))
-        total = np.stack([np.bincount(doc, n * s[word], len(counts)) for s in scores.T.copy()], axis=1)
-        total += np.log(belongs.mean(axis=0) + 1e-9)
-        belongs = np.exp(total - total.max(axis=1, keepdims=True))
-        belongs /= belongs.sum(axis=1, keepdims=True)
-    scores[0] = 0
-    return Topics(words, scores.astype(np.float32))
+        likelihood = (seen * scores).sum() / seen.sum()
+        if likelihood - last < 1e-5 * abs(likelihood):
+            break
+        last, common = likelihood, np.log(texts_of / texts_of.sum() + 1e-9)[:, None]
+
+        def likely(totals: np.ndarray) -> np.ndarray:
+            shares = np.exp(totals + common - (totals + common).max(axis=0))
+            return np.where(shares < 1e-6, 0, shares) / shares.sum(axis=0)
+
+        seen = sum_by_topic(texts, scores, likely)
+    return Topics(known_words, scores.astype(np.float32))
+
+
+def learn_topics(docs: DataFrame, topics: int = 8, text: str = "text") -> Topics:
+    """Learn topics from all texts of ``docs``; see :func:`fit_topics`."""
+    path = new_run_dir(docs.sparkSession, "counted-words")
+    docs.select(text_column(F.col(text), COUNTED, word_counter).alias("counted")).write.parquet(path)
+    return fit_topics(docs.sparkSession.read.parquet(path), "counted.words", topics)
 
 
 def text_topic(docs: DataFrame, model: Topics, text: str = "text") -> Column:
@@ -92,14 +213,12 @@ def text_topic(docs: DataFrame, model: Topics, text: str = "text") -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        own = shared.value
-        cache = WordCache(lambda words: [np.uint16(own.words.get(plain_word(w), 0)).tobytes() for w in words])
-
-        def one(raw: bytes) -> tuple[int, str | None]:
-            known = np.frombuffer(raw, np.uint16)
-            return len(known), f"topic{own.scores[known].sum(axis=0).argmax()}" if known.any() else None
+        count = word_counter()
 
-        return lambda texts: list(zip(*[one(g) for g in cache.joined(texts)])) or [[], []]
+        def work(texts):
+            n_tokens, words = count(texts)
+            return [n_tokens, shared.value.closest(words)]
+        return work
 
     return text_column(F.col(text), "n_tokens bigint, topic string", start)
 
@@ -211,11 +330,17 @@ def mix_documents(docs: DataFrame, source: str = "source", lang: str = "lang", t
     """``docs`` with ``n_tokens``, ``topic``, ``probability`` and ``sampled``, mixed to flattened shares.
 
     Sources, languages and topics that dominate the corpus are drawn more rarely; in all, ``share`` of the tokens
-    is drawn. Columns of ``docs`` with these four names are replaced.
+    is drawn. Columns of ``docs`` with these four names are replaced. ``text`` may be a field of a struct.
+
+    The rows are written once with the words of their texts, so that texts are taken apart only once.
     """
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "mixed-texts")
     columns = [c for c in docs.columns if c not in ("n_tokens", "topic", "probability", "sampled")]
-    found = text_topic(docs, learn_topics(docs, topics, id_col, text), text)
-    measured = docs.select(*columns, found.alias("_t")).select(*columns, "_t.*")
+    docs.select(*columns, text_column(F.col(text), COUNTED, word_counter).alias("_counted")).write.parquet(path)
+    counted = spark.read.parquet(path)
+    model = spark.sparkContext.broadcast(fit_topics(counted, "_counted.words", topics))
+    topic = text_column(F.col("_counted.words"), "topic string", lambda: lambda words: [model.value.closest(words)])
+    measured = counted.select(*columns, "_counted.n_tokens", topic["topic"].alias("topic"))
     cells = measured.groupBy(source, lang, "topic").agg(F.sum("n_tokens").alias("n_tokens"))
     return draw(measured, mix_chances(cells, source, lang, "topic", share=share), source, lang, "topic", id_col)
 

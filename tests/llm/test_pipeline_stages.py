@@ -85,6 +85,13 @@ def test_texts_on_one_subject_share_a_topic(spark):
     assert tuple(found[4000]) == (0, None) and tuple(found[4001]) == (1, None)
 
 
+def test_topics_know_words_that_few_of_many_texts_have(spark):
+    rows = [(i, f"s{i % 4}a s{i % 4}b s{i % 4}c" + (f" rare{i // 3}" if i < 120 else "")) for i in range(9000)]
+    model = mixing.learn_topics(spark.createDataFrame(rows, "doc_id bigint, text string"), topics=4)
+    alone = spark.createDataFrame([(f"rare{i}",) for i in range(40)], "text string")
+    assert alone.select(mixing.text_topic(alone, model)["topic"].alias("t")).where("t IS NULL").count() == 0
+
+
 def test_token_ids_are_those_of_the_library(spark, scratch):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
