@@ -63,8 +63,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample with a quarter of all tokens, in which sources, languages and topics have flattened shares."""
-    rows = guarded(docs, "doc_id", "source", "lang", "text")
-    return mixing.mix_documents(rows).where("sampled").select("_row.*")
+    rows = guarded(docs, "doc_id", "source", "lang")
+    return mixing.mix_documents(rows, text="_row.text").where("sampled").select("_row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
