@@ -18,6 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 #: Turns the UTF-8 texts of a batch (None for null) into one list for each result field.
 BatchFunction = Callable[[list[bytes | None]], list]
 
+#: Rows of a batch that are Python objects at the same time; a whole batch of long texts would take too much memory.
+SLICE_ROWS = 1000
+
 
 def text_column(text: Column, fields: str, start: Callable[[], BatchFunction]) -> Column:
     """A struct column computed in Python from a text column.
@@ -32,9 +35,12 @@ def text_column(text: Column, fields: str, start: Callable[[], BatchFunction]) -
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for batch in batches:
-            columns = work(batch.cast(pa.large_binary()).to_pylist())
-            arrays = [pa.array(c, type=arrow.field(i).type) for i, c in enumerate(columns)]
-            yield pa.StructArray.from_arrays(arrays, fields=list(arrow))
+            done = []
+            for at in range(0, max(len(batch), 1), SLICE_ROWS):
+                columns = work(batch.slice(at, SLICE_ROWS).cast(pa.large_binary()).to_pylist())
+                arrays = [pa.array(c, type=arrow.field(i).type) for i, c in enumerate(columns)]
+                done.append(pa.StructArray.from_arrays(arrays, fields=list(arrow)))
+            yield pa.concat_arrays(done)
 
     return F.arrow_udf(run, schema).asNondeterministic()(text)
 

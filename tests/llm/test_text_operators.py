@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from strata.llm import bpe, language, line_rules, lm_scoring, mixing, packed_ids, quality, queries, simhash
+from strata.llm import batches, bpe, language, line_rules, lm_scoring, mixing, packed_ids, quality, queries, simhash
 
 LONG = " ".join(f"word{i % 700} and, more" for i in range(9000))
 TEXTS = [None, "", " \t\n", "One two", "One two", "Don't STOP now, 12 cafés!", "aaa aaaa aaaaa ΑΣ ß İx 你好  x",
@@ -255,3 +255,11 @@ def test_empty_tables(docs):
     assert simhash.simhash_groups(none).count() == 0
     assert line_rules.apply_line_rules(none).count() == 0
     assert zlib.crc32(b"") == packed_ids.checksum(np.zeros(0, "<u4"))[0]
+
+
+def test_few_rows_of_a_large_batch_are_python_objects_at_once(spark):
+    texts = spark.range(2500).coalesce(1).selectExpr("id", "cast(id AS string) AS text")
+    found = batches.text_column(texts["text"], "together int, same string",
+                                lambda: lambda t: [[len(t)] * len(t), [x.decode() for x in t]])
+    rows = texts.select("text", found.alias("f")).select("text", "f.*").collect()
+    assert len(rows) == 2500 and all(r.text == r.same and r.together <= 1000 for r in rows)
