@@ -13,6 +13,8 @@ and answers each part in the order in which it asked.
 
 from __future__ import annotations
 
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +28,8 @@ from strata.session import new_run_dir
 
 PARTS = "part bigint, ids array<bigint>, sizes array<int>, chosen array<boolean>, words binary, hashes binary"
 COUNTS = "part bigint, shard int, everywhere binary, chosen binary, n_words bigint"
-#: The hash of the border that stands before the first and after the last word of each text.
-BORDER = xxhash.xxh64_intdigest(b" ")
+#: The border that stands before the first and after the last word of each text.
+BORDER = b" "
 
 
 def word_key(hashes: np.ndarray) -> np.ndarray:
@@ -56,12 +58,18 @@ def _read_parts(docs: DataFrame, most_words: int, path: str) -> DataFrame:
     """Write the texts as word numbers, in parts of about ``most_words`` words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number = TaskContext.get().partitionId(), 0
-        ids, sizes, chosen, words = [], [], [], []
+
+        def fresh() -> tuple:
+            """No texts yet; a word gets the next number when it is first looked up, and the border has 0."""
+            known = defaultdict(None, {BORDER: 0})
+            known.default_factory = known.__len__
+            return [], [], [], array("I"), known
+
+        ids, sizes, chosen, words, known = fresh()
 
         def closed() -> pa.RecordBatch:
-            known = {w: i for i, w in enumerate(dict.fromkeys(words), 1)}
-            hashes = np.array([BORDER, *map(xxhash.xxh64_intdigest, known)], "<u8")
-            numbers = np.fromiter(map(known.__getitem__, words), "<u4", len(words))
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), "<u8", len(known))
+            numbers = np.array(words, "<u4")
             return pa.RecordBatch.from_arrays(
                 [pa.array([task << 32 | number]), pa.array([ids], pa.list_(pa.int64())),
                  pa.array([sizes], pa.list_(pa.int32())), pa.array([chosen], pa.list_(pa.bool_())),
@@ -69,16 +77,16 @@ def _read_parts(docs: DataFrame, most_words: int, path: str) -> DataFrame:
                 names=["part", "ids", "sizes", "chosen", "words", "hashes"])
 
         for batch in batches:
-            for doc_id, text, target in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text, target in zip(*((value.as_py() for value in column) for column in batch.columns)):
                 own = (text or "").lower().encode().split()
                 ids.append(doc_id)
                 sizes.append(len(own))
                 chosen.append(target)
-                words += own
+                words.extend(map(known.__getitem__, own))
                 if len(words) >= most_words:
                     yield closed()
                     number += 1
-                    ids, sizes, chosen, words = [], [], [], []
+                    ids, sizes, chosen, words, known = fresh()
         if ids:
             yield closed()
 
@@ -133,17 +141,21 @@ class Part:
 
 def _add_up(requests: pa.Table) -> pa.Table:
     """Answer all requests to one shard with the sums over all parts."""
-    rows = requests.to_pylist()
-    asked = [np.cumsum(unsqueeze(r["keys"], "<u8"), dtype=np.uint64) for r in rows]
-    keys, place = np.unique(np.concatenate(asked), return_inverse=True)
-    ends = np.cumsum([len(a) for a in asked])[:-1]
+    ends = np.cumsum([len(k.as_py()) // 8 for k in requests["keys"]])
+    asked = np.empty(ends[-1], np.uint64)
+    for keys, a, b in zip(requests["keys"], [0, *ends], ends):
+        np.cumsum(unsqueeze(keys.as_py(), "<u8"), dtype=np.uint64, out=asked[a:b])
+    keys, place = np.unique(asked, return_inverse=True)
+    n_words, size = int((keys & np.uint64(1) == 0).sum()), len(keys)
+    del asked, keys
     answers = []
     for column in ("everywhere", "chosen"):
-        total = np.bincount(place, np.concatenate([unsqueeze(r[column], "<u4") for r in rows]), len(keys))
-        answers.append([squeeze(a) for a in np.split(total.astype("<i8")[place], ends)])
-    n_words = int((keys & np.uint64(1) == 0).sum())
-    return pa.table({"part": [r["part"] for r in rows], "shard": pa.array([r["shard"] for r in rows], pa.int32()),
-                     "everywhere": answers[0], "chosen": answers[1], "n_words": [n_words] + [0] * (len(rows) - 1)})
+        total = np.zeros(size, "<i8")
+        for counts, a, b in zip(requests[column], [0, *ends], ends):
+            total[place[a:b]] += unsqueeze(counts.as_py(), "<u4")  # a part asks for a key once
+        answers.append([squeeze(total[place[a:b]]) for a, b in zip([0, *ends], ends)])
+    return pa.table({"part": requests["part"], "shard": requests["shard"], "everywhere": pa.array(answers[0], pa.binary()),
+                     "chosen": pa.array(answers[1], pa.binary()), "n_words": [n_words] + [0] * (len(requests) - 1)})
 
 
 def loss_differences(docs: DataFrame, in_target: Column, id_col: str = "doc_id", text: str = "text",
@@ -168,7 +180,8 @@ def loss_differences(docs: DataFrame, in_target: Column, id_col: str = "doc_id",
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         borders = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]
                 part = Part(row)
                 cuts = np.searchsorted(part.keys, borders)
                 columns = [np.split(c, cuts) for c in (

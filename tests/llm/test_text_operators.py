@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -257,6 +259,19 @@ def test_empty_tables(docs):
     assert zlib.crc32(b"") == packed_ids.checksum(np.zeros(0, "<u4"))[0]
 
 
+def test_counts_of_many_parts_are_added_in_little_memory():
+    keys, parts = np.arange(0, 120_000, 3, dtype=np.uint64), 50
+    asked, once = lm_scoring.squeeze(np.diff(keys, prepend=np.uint64(0))), lm_scoring.squeeze(np.ones(len(keys), "<u4"))
+    requests = pa.table({"part": range(parts), "shard": pa.array([0] * parts, pa.int32()),
+                         **{name: [raw] * parts for name, raw in (("keys", asked), ("everywhere", once), ("chosen", once))}})
+    tracemalloc.start()
+    answers = lm_scoring._add_up(requests)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all((lm_scoring.unsqueeze(a.as_py(), "<i8") == parts).all() for a in answers["everywhere"])
+    assert peak < 60 * parts * len(keys)
+
+
 def test_few_rows_of_a_large_batch_are_python_objects_at_once(spark):
     texts = spark.range(2500).coalesce(1).selectExpr("id", "cast(id AS string) AS text")
     found = batches.text_column(texts["text"], "together int, same string",
